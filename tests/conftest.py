@@ -1,91 +1,3 @@
-from __future__ import annotations
+from support import sf0001, sf001, spark
 
-import math
-import os
-import tempfile
-
-import duckdb
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = [
-    "raw_orders", "stores", "cities", "customer_bridge", "segment_snapshots",
-    "promo_campaigns", "campaign_cities",
-]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = (
-        SparkSession.builder.master("local[8]")
-        .appName("promolift-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-    )
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    # Tests set their own shared folder only where the session names none.
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promolift-test-"))
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    return v
-
-
-def sorted_rows(rows, digits: int = 6):
-    normed = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(normed, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
-
-
-def assert_same(spark_df, con, sql: str, digits: int = 6, rel: float = 1e-9):
-    """Compare a Spark result with a DuckDB query (as multisets, floats with tolerance)."""
-    cols = spark_df.columns
-    got = [tuple(r[c] for c in cols) for r in spark_df.collect()]
-    rel_ = con.sql(sql)
-    exp_cols = rel_.columns
-    assert [c.lower() for c in exp_cols] == [c.lower() for c in cols], (exp_cols, cols)
-    exp = rel_.fetchall()
-    assert len(got) == len(exp), (len(got), len(exp))
-    g = sorted_rows(got, digits)
-    e = sorted_rows(exp, digits)
-    for a, b in zip(g, e):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, (float, int)):
-                assert math.isclose(x, float(y), rel_tol=1e-6, abs_tol=10 ** (-digits + 1)), (a, b)
-            else:
-                assert x == y, (a, b)
+__all__ = ["sf0001", "sf001", "spark"]

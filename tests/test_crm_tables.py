@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from support import assert_same, duck
 from promolift.plans import crm_tables as q
 from promolift.plans import crm_tables_sql as sql
 from promolift.sources import customers, revenue
