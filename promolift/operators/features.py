@@ -66,12 +66,17 @@ def clip_bounds(
     """Per group and column: the lower and upper quantile (``{col}_lo``, ``{col}_hi``)."""
     cols = [c for c in (cols or CLIP_COLUMNS) if c in df.columns]
     groups = list(group_cols)
-    out = df.select(*groups).distinct()
+    # All columns in one pass: long form keyed by (group, column).
+    long = df.select(*groups, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        groups, cols, "_column", "_value"
+    )
     quantiles = exact_quantiles if exact else approx_quantiles
-    for c in cols:
-        q = quantiles(df, groups, c, [lower_q, upper_q])
-        out = out.join(q.select(*groups, F.col("q0").alias(f"{c}_lo"), F.col("q1").alias(f"{c}_hi")), groups, "left")
-    return out
+    q = quantiles(long, [*groups, "_column"], "_value", [lower_q, upper_q])
+    wide = q.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("_column") == c, F.col("q0"))).alias(f"{c}_lo") for c in cols],
+        *[F.max(F.when(F.col("_column") == c, F.col("q1"))).alias(f"{c}_hi") for c in cols],
+    )
+    return df.select(*groups).distinct().join(wide, groups, "left")
 
 
 def clip_outliers(

@@ -43,6 +43,9 @@ from promolift.plans.crm_tables import DEFAULT_CRM_CAMPAIGN, cohort_for_campaign
 from promolift.sinks.tables import cut_lineage, write_table
 
 METHOD_FULL = "DML + X-Learner + Bootstrap"
+
+# Target size of a model-input partition.
+ROWS_PER_PARTITION = 200_000
 METHOD_SOLVER_FAILED = "DML + X-Learner"
 
 
@@ -71,7 +74,10 @@ def prepare(spark: SparkSession, tables_dir: str, campaign_id: int, orders_with_
     if n_treated == 0 or n_control == 0:
         raise CohortError(f"campaign {campaign_id}: the cohort has a single treatment class")
     wide, names, internal = wide_model_input(cohort, campaign_id)
-    model_input = cut_lineage(assemble(wide, internal).select(*COHORT_COLUMNS, FEATURES))
+    # Tree fits run one job per tree level, so partitions are sized by rows, not by cores.
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-(n_treated + n_control) // ROWS_PER_PARTITION)))
+    assembled = assemble(wide, internal).select(*COHORT_COLUMNS, FEATURES).repartition(parts, "customer_rk")
+    model_input = cut_lineage(assembled)
     return Prepared(campaign_id, cohort, model_input, names, n_treated, n_control)
 
 
