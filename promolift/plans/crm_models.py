@@ -31,6 +31,7 @@ from promolift.operators.learners import (
     XLEARNER_TREES,
     BoostedTrees,
     assemble,
+    run_concurrently,
 )
 from promolift.operators.uplift import (
     SCORE,
@@ -258,8 +259,18 @@ def run_crm(
     overlap = propensity_overlap_table(scored)
     trimmed = cut_lineage(trim_by_propensity(scored, TRIM_LOWER, TRIM_UPPER))
     balance = group_balance_table(trimmed, BALANCE_FEATURES)
-    xl = fit_xlearner(trimmed, XLEARNER_TREES)
-    rows = cut_lineage(xl.predict(trimmed).select(*SCORED_COLUMNS))
+
+    def uplift_rows() -> DataFrame:
+        xl = fit_xlearner(trimmed, XLEARNER_TREES)
+        return cut_lineage(xl.predict(trimmed).select(*SCORED_COLUMNS))
+
+    def dml_residuals() -> DataFrame | None:
+        if debug_mode:
+            return None
+        return cut_lineage(cross_fit_residuals(trimmed, seed=seed, learner=DML_TREES))
+
+    # The X-learner and the double ML folds are independent: fit them side by side.
+    rows, residuals = run_concurrently([uplift_rows, dml_residuals])
     totals = treated_uplift_total(rows)
     n_total = prep.n_treated + prep.n_control
     stats = overlap.select("campaign_id", "overlap_share").join(
@@ -283,7 +294,6 @@ def run_crm(
     if debug_mode:
         return run
     interval, replicates = bootstrap_revenue_lift(trimmed, n_bootstrap, seed)
-    residuals = cut_lineage(cross_fit_residuals(trimmed, seed=seed, learner=DML_TREES))
     ate = final_stage(residuals).select(
         "campaign_id", F.col("ate").alias("ate_dml"), F.col("se").alias("ate_se"),
         F.col("ci_lower").alias("ate_ci_lower"), F.col("ci_upper").alias("ate_ci_upper"),
@@ -338,13 +348,19 @@ def solve_crm(
         row = (campaign_id, METHOD_SOLVER_FAILED, None, None, None, None, None, None, n,
                (n_treated / n) if n else None, None, "FAILED", str(err))
         return CRMRun(spark.createDataFrame([row], SOLVER_SCHEMA))
-    _, scored = score_propensity(prep)
-    scored = cut_lineage(scored)
-    xl = fit_xlearner(scored, XLEARNER_TREES)
-    rows = cut_lineage(xl.predict(scored).select(*SCORED_COLUMNS))
+    def scored_and_uplift() -> tuple[DataFrame, DataFrame]:
+        _, scored = score_propensity(prep)
+        scored = cut_lineage(scored)
+        xl = fit_xlearner(scored, XLEARNER_TREES)
+        return scored, cut_lineage(xl.predict(scored).select(*SCORED_COLUMNS))
+
+    def dml_residuals() -> DataFrame:
+        return cut_lineage(cross_fit_residuals(prep.model_input, seed=seed, learner=DML_TREES))
+
+    # Double ML fits its own models, so it runs beside the propensity and X-learner chain.
+    (scored, rows), residuals = run_concurrently([scored_and_uplift, dml_residuals])
     totals = treated_uplift_total(rows)
     interval, replicates = bootstrap_revenue_lift(scored, n_bootstrap, seed)
-    residuals = cut_lineage(cross_fit_residuals(scored, seed=seed, learner=DML_TREES))
     ate = final_stage(residuals)
     n = prep.n_treated + prep.n_control
     numeric = len(prep.feature_names)
