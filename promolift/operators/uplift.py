@@ -214,11 +214,12 @@ def bootstrap_revenue_lift(
     mu1 = mu.where(F.col("T") == 1).select("campaign_id", "replicate", "_cell", F.col("_pred").alias("_mu1"), F.col("_arm_mean").alias("_m1"))
     arm0 = mu0.select("campaign_id", "replicate", "_m0").distinct()
     arm1 = mu1.select("campaign_id", "replicate", "_m1").distinct()
+    # Model tables hold (replicates x cells) rows, a size fixed by the parameters: broadcast them.
     stage = (
-        drawn.join(mu0.drop("_m0"), ["campaign_id", "replicate", "_cell"], "left")
-        .join(mu1.drop("_m1"), ["campaign_id", "replicate", "_cell"], "left")
-        .join(arm0, ["campaign_id", "replicate"], "left")
-        .join(arm1, ["campaign_id", "replicate"], "left")
+        drawn.join(F.broadcast(mu0.drop("_m0")), ["campaign_id", "replicate", "_cell"], "left")
+        .join(F.broadcast(mu1.drop("_m1")), ["campaign_id", "replicate", "_cell"], "left")
+        .join(F.broadcast(arm0), ["campaign_id", "replicate"], "left")
+        .join(F.broadcast(arm1), ["campaign_id", "replicate"], "left")
     )
     mu0_x = F.coalesce("_mu0", "_m0")
     mu1_x = F.coalesce("_mu1", "_m1")
@@ -235,10 +236,10 @@ def bootstrap_revenue_lift(
     a1 = tau1.select("campaign_id", "replicate", "_a1").distinct()
     treated = (
         stage.where(F.col("T") == 1)
-        .join(tau0.drop("_a0"), ["campaign_id", "replicate", "_cell"], "left")
-        .join(tau1.drop("_a1"), ["campaign_id", "replicate", "_cell"], "left")
-        .join(a0, ["campaign_id", "replicate"], "left")
-        .join(a1, ["campaign_id", "replicate"], "left")
+        .join(F.broadcast(tau0.drop("_a0")), ["campaign_id", "replicate", "_cell"], "left")
+        .join(F.broadcast(tau1.drop("_a1")), ["campaign_id", "replicate", "_cell"], "left")
+        .join(F.broadcast(a0), ["campaign_id", "replicate"], "left")
+        .join(F.broadcast(a1), ["campaign_id", "replicate"], "left")
     )
     g = clipped_score(SCORE) if use_scores else F.lit(0.5)
     uplift = g * F.coalesce("_t0", "_a0") + (F.lit(1.0) - g) * F.coalesce("_t1", "_a1")

@@ -31,6 +31,7 @@ from promolift.sources.customers import customers_for_keys, latest_segments, res
 from promolift.sources.tables import (
     DEFAULT_LOAD_END,
     DEFAULT_LOAD_START,
+    broadcast_bounded,
     load_campaign,
     load_orders_with_city,
     read_campaigns,
@@ -255,8 +256,6 @@ def promo_usage_table(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     crm = campaigns.where(F.col("mechanic") == F.lit("CRM")).select(
         "campaign_id", "promo_code", "promo_start", "promo_end"
     )
-    from promolift.sources.tables import broadcast_bounded
-
     p = broadcast_bounded(crm.withColumnRenamed("promo_code", "code"))
     paired = orders.select("created_dttm", "promo_code").join(
         p, F.col("created_dttm").between(p["promo_start"], p["promo_end"]), "inner"
