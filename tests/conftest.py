@@ -1,3 +1,3 @@
-from support import sf0001, sf001, spark
+from support import odd, sf0001, sf001, spark
 
-__all__ = ["sf0001", "sf001", "spark"]
+__all__ = ["odd", "sf0001", "sf001", "spark"]

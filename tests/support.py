@@ -90,3 +90,8 @@ def assert_same(spark_df, con, sql: str, digits: int = 6, rel: float = 1e-9):
                 assert math.isclose(x, float(y), rel_tol=1e-6, abs_tol=10 ** (-digits + 1)), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
