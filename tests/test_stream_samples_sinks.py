@@ -127,7 +127,8 @@ def test_promo_plus_sample_keeps_duplicates_and_limit(spark):
 
 def test_export_round_trip(spark):
     rows = [(1, "a", "id1", 1, 10.5, 3.25, "vip", "Тихогорск", 0.3, 1.0, 2.0, 1.7),
-            (1, "b", None, 0, 0.0, 1e-12, None, "Nova Karino-Świętodół", 0.9, -1.0, 2.5, 1.2)]
+            (1, "b", None, 0, 0.0, 1e-12, None, "Nova Karino-Świętodół", 0.9, -1.0, 2.5, 1.2),
+            (1, " c", "id 3 ", 1, 1.0, 2.0, "vip ", "a, \"quoted\" name", 0.5, 0.1, 0.2, 0.15)]
     df = spark.createDataFrame(
         rows,
         "campaign_id BIGINT, customer_rk STRING, customer_id STRING, T INT, y DOUBLE, revenue_pre DOUBLE, "
