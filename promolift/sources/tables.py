@@ -219,3 +219,45 @@ def load_campaign(spark: SparkSession, tables_dir: str, campaign_id: int) -> Cam
     if not rows:
         raise ValueError(f"campaign {campaign_id} is not in promo_campaigns")
     return Campaign(**rows[0].asDict())
+
+
+def read_warehouse_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    user: str | None,
+    password: str | None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    fetch_size: int = 200_000,
+) -> DataFrame:
+    """Read a table from a PostgreSQL-protocol warehouse over JDBC, split into parallel range reads.
+
+    Missing credentials are rejected before any connection is tried. With a
+    numeric ``partition_column`` and bounds, executors read ``num_partitions``
+    ranges in parallel; the result is conformed to the declared schema of
+    ``name`` like a Parquet read.
+    """
+    if not user or not password:
+        raise ValueError("warehouse user and password are required")
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("user", user)
+        .option("password", password)
+        .option("fetchsize", str(fetch_size))
+    )
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None or not num_partitions:
+            raise ValueError("partitioned reads need lower_bound, upper_bound and num_partitions")
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    return conform(reader.load(), name)

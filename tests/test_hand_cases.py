@@ -128,3 +128,18 @@ def test_hash_draw(spark):
     df = spark.createDataFrame([("123",)], "k STRING")
     u = df.select(uniform(42, "7", F.col("k"))).collect()[0][0]
     assert u * 4294967296 == pytest.approx(2759946230)
+
+
+def test_warehouse_read_rejects_missing_credentials(spark):
+    from promolift.sources.tables import read_warehouse_table
+
+    with pytest.raises(ValueError, match="user and password"):
+        read_warehouse_table(spark, "jdbc:postgresql://warehouse/db", "orders", "raw_orders", None, None)
+
+
+def test_missing_required_column_fails(spark):
+    from promolift.sources.tables import MissingColumnError, conform
+
+    df = spark.createDataFrame([(1, "a")], "order_id BIGINT, customer_rk STRING")
+    with pytest.raises(MissingColumnError, match="store_rk"):
+        conform(df, "raw_orders")
