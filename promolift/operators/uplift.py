@@ -24,6 +24,7 @@ from promolift.operators.learners import (
     positive_probability,
     run_concurrently,
 )
+from promolift.sinks.tables import cut_lineage
 
 SCORE = "propensity_score"
 
@@ -201,7 +202,8 @@ def bootstrap_revenue_lift(
     (campaign, replicate, arm, cell). Totals are rescaled by n / sum of weights.
     Returns ``(interval, replicates)``.
     """
-    base = cell_column(scored).select("campaign_id", "customer_rk", "T", "y", SCORE, "_cell")
+    # One row per customer: checkpointed so every replicate pass starts from written files.
+    base = cut_lineage(cell_column(scored).select("campaign_id", "customer_rk", "T", "y", SCORE, "_cell"))
     reps = F.explode(F.sequence(F.lit(0), F.lit(n_bootstrap - 1))).alias("replicate")
     drawn = base.select("*", reps)
     key = F.concat_ws(":", F.col("replicate").cast("string"), F.col("customer_rk"))

@@ -77,7 +77,13 @@ def prepare(spark: SparkSession, tables_dir: str, campaign_id: int, orders_with_
     wide, names, internal = wide_model_input(cohort, campaign_id)
     # Tree fits run one job per tree level, so partitions are sized by rows, not by cores.
     parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-(n_treated + n_control) // ROWS_PER_PARTITION)))
-    assembled = assemble(wide, internal).select(*COHORT_COLUMNS, FEATURES).repartition(parts, "customer_rk")
+    # Hash partitions sorted by key give every rerun the same row layout, so seeded fits repeat.
+    assembled = (
+        assemble(wide, internal)
+        .select(*COHORT_COLUMNS, FEATURES)
+        .repartition(parts, "customer_rk")
+        .sortWithinPartitions("customer_rk")
+    )
     model_input = cut_lineage(assembled)
     return Prepared(campaign_id, cohort, model_input, names, n_treated, n_control)
 

@@ -8,6 +8,7 @@ measure every CRM campaign in ``promo_campaigns`` in one pass over the orders.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ from promolift.sources.tables import (
     ts_lit,
 )
 
+LOG = logging.getLogger(__name__)
+
 # Campaign measured when a job is run without one (an example CRM campaign).
 DEFAULT_CRM_CAMPAIGN = 2507
 
@@ -229,6 +232,9 @@ def all_crm_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = _all_crm_params(spark, tables_dir)
     _, cohorts = _stats_and_cohort(spark, tables_dir, params, fill_defaults=True)
     written = write_table(cohorts, "all_crm_cohorts", partition_by=["campaign_id"])
+    skipped = write_table(skipped_crm_campaigns(spark, tables_dir, written), "all_crm_cohorts_skipped")
+    for row in skipped.orderBy("campaign_id").collect():
+        LOG.warning("campaign %s skipped: %s", row["campaign_id"], row["reason"])
     arms = written.groupBy("campaign_id").agg(
         F.count_if(F.col("T") == 1).alias("n_treated"), F.count_if(F.col("T") == 0).alias("n_control")
     )
