@@ -94,9 +94,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, name)), name)
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; otherwise leave it to a shuffle join."""
-    n = df.count()
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only if its row count is under ``max_rows``; otherwise leave it to a shuffle join.
+
+    ``known_rows`` skips the counting job when the size is already known on the driver.
+    """
+    n = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
