@@ -1,0 +1 @@
+"""Promotion incrementality measurement on Apache Spark."""

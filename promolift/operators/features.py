@@ -26,17 +26,13 @@ CLIP_COLUMNS = ["revenue_pre", "revenue_sum", "revenue_post"]
 CLIP_LOWER_Q = 0.01
 CLIP_UPPER_Q = 0.99
 
+# Numeric model features. Identifiers, treatment, the outcome and its copy revenue_post,
+# dates and scores are never features.
 NUMERIC_FEATURES = [
     "orders_cnt", "revenue_pre", "revenue_sum", "avg_check", "discount_share",
     "log_revenue_pre", "is_new_customer", "revenue_per_order",
 ]
 
-# Columns that are never model features: identifiers, treatment, outcome and its copy, dates, scores.
-NON_FEATURES = [
-    "campaign_id", "customer_rk", "customer_id", "T", "y", "revenue_post", "report_date",
-    "promo_code", "propensity_score", "uplift",
-]
-
 # The vocabulary is collected to the driver only below this many levels.
 MAX_LEVELS = 100_000
 

@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolift.functions.ids import nan_to_null
 from promolift.sources.tables import (
     DEFAULT_LOAD_END,
     DEFAULT_LOAD_START,
-    clean_orders,
     load_orders_with_city,
     orders_in_window,
     read_table,
@@ -49,12 +49,8 @@ def daily_revenue(
 
 
 def clean_orders_amount(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "paid_wo_bonuses_amt",
-        F.when(F.isnan("paid_wo_bonuses_amt"), F.lit(None).cast("double")).otherwise(
-            F.col("paid_wo_bonuses_amt")
-        ),
-    )
+    """NaN paid amounts become null (the series reads no other amount column)."""
+    return df.withColumn("paid_wo_bonuses_amt", nan_to_null("paid_wo_bonuses_amt"))
 
 
 def city_daily_revenue(
@@ -66,11 +62,3 @@ def city_daily_revenue(
     """Revenue per calendar day and city of the current store."""
     return revenue_by_day_and_city(load_orders_with_city(spark, tables_dir, start, end))
 
-
-__all__ = [
-    "clean_orders",
-    "city_daily_revenue",
-    "daily_revenue",
-    "revenue_by_day",
-    "revenue_by_day_and_city",
-]
