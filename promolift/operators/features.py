@@ -123,21 +123,29 @@ def fit_vocabulary(cohort: DataFrame, categories: list[str] | None = None) -> Vo
     )
 
 
-def one_hot_long(cohort: DataFrame, vocab: Vocabulary | None = None, categories: list[str] | None = None) -> DataFrame:
-    """One row per customer and kept level: ``feature`` and ``value`` in {0, 1}."""
+def one_hot_long(
+    cohort: DataFrame,
+    vocab: Vocabulary | None = None,
+    categories: list[str] | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per customer and kept level: ``feature`` and ``value`` in {0, 1}.
+
+    ``carry`` names cohort columns to keep on every row (so callers need no join back).
+    """
     cats = categories or CATEGORY_COLUMNS
     vocab = vocab or fit_vocabulary(cohort, cats)
-    long = cohort.select(
-        "campaign_id", "customer_rk", *[F.col(c).cast("string").alias(c) for c in cats]
-    ).unpivot(["campaign_id", "customer_rk"], cats, "category", "own_level")
+    keys = ["campaign_id", "customer_rk", *carry]
+    long = cohort.select(*keys, *[F.col(c).cast("string").alias(c) for c in cats]).unpivot(
+        keys, cats, "category", "own_level"
+    )
     levels = vocab.levels
     n_levels = levels.count()
     if n_levels <= MAX_LEVELS:
         levels = F.broadcast(levels)
     joined = long.join(levels, ["campaign_id", "category"])
     return joined.select(
-        "campaign_id",
-        "customer_rk",
+        *keys,
         "feature",
         F.coalesce((F.col("own_level") == F.col("level")).cast("int"), F.lit(0)).alias("value"),
     )
@@ -165,8 +173,7 @@ def feature_matrix_long(cohort: DataFrame, vocab: Vocabulary | None = None) -> D
     numeric = prepared.select(
         "campaign_id", "customer_rk", "T", "y", *[F.col(f).cast("double").alias(f) for f in NUMERIC_FEATURES]
     ).unpivot(["campaign_id", "customer_rk", "T", "y"], NUMERIC_FEATURES, "feature", "value")
-    ty = cohort.select("campaign_id", "customer_rk", "T", "y")
-    indicators = one_hot_long(cohort, vocab).join(ty, ["campaign_id", "customer_rk"]).select(
+    indicators = one_hot_long(cohort, vocab, carry=("T", "y")).select(
         "campaign_id", "customer_rk", "T", "y", "feature", F.col("value").cast("double").alias("value")
     )
     return numeric.unionByName(indicators).select("campaign_id", "customer_rk", "feature", "value", "T", "y")

@@ -177,6 +177,8 @@ def cohort_profile_table(
         F.count(F.lit(1)).alias("cohort_users"),
         F.avg(F.col("customer_id").isNotNull().cast("double")).alias("id_coverage"),
         F.avg(F.col("report_date").isNotNull().cast("double")).alias("segment_coverage"),
+        F.count_if(F.col("T") == 1).alias("n_treated"),
+        F.count_if(F.col("T") == 0).alias("n_control"),
     )
     out = campaign_ids.join(formation, "campaign_id", "left").join(coverage, "campaign_id", "left")
     return out.select(
@@ -188,6 +190,8 @@ def cohort_profile_table(
         F.coalesce("cohort_users", F.lit(0)).cast("bigint").alias("cohort_users"),
         F.col("id_coverage").cast("double").alias("id_coverage"),
         F.col("segment_coverage").cast("double").alias("segment_coverage"),
+        F.coalesce("n_treated", F.lit(0)).cast("bigint").alias("n_treated"),
+        F.coalesce("n_control", F.lit(0)).cast("bigint").alias("n_control"),
     )
 
 
@@ -204,7 +208,7 @@ def cohort_profile(spark: SparkSession, tables_dir: str, campaign_id: int = DEFA
     campaign = load_campaign(spark, tables_dir, campaign_id)
     params = single_campaign_params(spark, campaign)
     stats, raw_cohort = _stats_and_cohort(spark, tables_dir, params, fill_defaults=False)
-    return cohort_profile_table(stats, raw_cohort, params.select("campaign_id"))
+    return cohort_profile_table(stats, raw_cohort, params.select("campaign_id")).drop("n_treated", "n_control")
 
 
 def treatment_summary(spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN) -> DataFrame:
@@ -293,22 +297,14 @@ def crm_campaign_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = load_orders_with_city(spark, tables_dir)
     stats, raw_cohort = _stats_and_cohort(spark, tables_dir, params, fill_defaults=False)
     profile = cohort_profile_table(stats, raw_cohort, params.select("campaign_id"))
-    split = raw_cohort.groupBy("campaign_id").agg(
-        F.count_if(F.col("T") == 1).alias("n_treated"),
-        F.count_if(F.col("T") == 0).alias("n_control"),
-    )
     usage = promo_usage_table(orders, read_campaigns(spark, tables_dir)).select(
         "campaign_id", "n_promo", "promo_share"
     )
-    out = profile.join(split, "campaign_id", "left").join(usage, "campaign_id", "left")
-    n_treated = F.coalesce("n_treated", F.lit(0)).cast("bigint")
-    n_control = F.coalesce("n_control", F.lit(0)).cast("bigint")
+    out = profile.join(usage, "campaign_id", "left")
     return out.select(
         "campaign_id", "orders_in_window", "customers_in_window", "treated_users",
-        "pre_active_users", "cohort_users", "id_coverage", "segment_coverage",
-        n_treated.alias("n_treated"),
-        n_control.alias("n_control"),
-        F.try_divide(n_treated.cast("double"), F.col("cohort_users").cast("double")).alias("treated_share"),
+        "pre_active_users", "cohort_users", "id_coverage", "segment_coverage", "n_treated", "n_control",
+        F.try_divide(F.col("n_treated").cast("double"), F.col("cohort_users").cast("double")).alias("treated_share"),
         F.coalesce("n_promo", F.lit(0)).cast("bigint").alias("n_promo"),
         F.col("promo_share").cast("double").alias("promo_share"),
     )
