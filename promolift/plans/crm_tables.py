@@ -231,34 +231,31 @@ def all_crm_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohorts of every CRM campaign in one job, written as one table partitioned by campaign.
 
     Campaigns whose cohort is empty or has a single arm contribute no rows; they
-    are listed by ``skipped_crm_campaigns``.
+    are logged and written to a small side table with the reason.
     """
     params = _all_crm_params(spark, tables_dir)
     _, cohorts = _stats_and_cohort(spark, tables_dir, params, fill_defaults=True)
     written = write_table(cohorts, "all_crm_cohorts", partition_by=["campaign_id"])
-    skipped = write_table(skipped_crm_campaigns(spark, tables_dir, written), "all_crm_cohorts_skipped")
-    for row in skipped.orderBy("campaign_id").collect():
-        LOG.warning("campaign %s skipped: %s", row["campaign_id"], row["reason"])
-    arms = written.groupBy("campaign_id").agg(
-        F.count_if(F.col("T") == 1).alias("n_treated"), F.count_if(F.col("T") == 0).alias("n_control")
-    )
-    valid = arms.where((F.col("n_treated") > 0) & (F.col("n_control") > 0)).select("campaign_id")
-    return written.join(F.broadcast(valid), "campaign_id", "left_semi").select(*COHORT_COLUMNS)
-
-
-def skipped_crm_campaigns(spark: SparkSession, tables_dir: str, cohorts: DataFrame) -> DataFrame:
-    """CRM campaigns that ``all_crm_cohorts`` left out, with the reason."""
-    params = _all_crm_params(spark, tables_dir).select("campaign_id")
-    arms = cohorts.groupBy("campaign_id").agg(
-        F.count_if(F.col("T") == 1).alias("n_treated"), F.count_if(F.col("T") == 0).alias("n_control")
-    )
-    joined = params.join(arms, "campaign_id", "left")
-    reason = (
-        F.when(F.coalesce("n_treated", F.lit(0)) + F.coalesce("n_control", F.lit(0)) == 0, "empty cohort")
-        .when(F.col("n_treated") == 0, "no treated customers")
-        .when(F.col("n_control") == 0, "no control customers")
-    )
-    return joined.select("campaign_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # One row per campaign reaches the driver: the arm sizes that decide what is kept.
+    arms = {
+        r["campaign_id"]: (r["n_treated"], r["n_control"])
+        for r in written.groupBy("campaign_id")
+        .agg(F.count_if(F.col("T") == 1).alias("n_treated"), F.count_if(F.col("T") == 0).alias("n_control"))
+        .collect()
+    }
+    skipped = []
+    for (campaign_id,) in params.select("campaign_id").collect():
+        n_treated, n_control = arms.get(campaign_id, (0, 0))
+        if n_treated + n_control == 0:
+            skipped.append((campaign_id, "empty cohort"))
+        elif n_treated == 0 or n_control == 0:
+            skipped.append((campaign_id, "no treated customers" if n_treated == 0 else "no control customers"))
+    for campaign_id, reason in skipped:
+        LOG.warning("campaign %s skipped: %s", campaign_id, reason)
+    write_table(spark.createDataFrame(skipped, "campaign_id BIGINT, reason STRING"), "all_crm_cohorts_skipped")
+    valid = [cid for cid, (t, c) in arms.items() if t > 0 and c > 0]
+    # The written table is partitioned by campaign, so this filter prunes whole folders.
+    return written.where(F.col("campaign_id").isin(valid)).select(*COHORT_COLUMNS)
 
 
 def promo_usage_table(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
