@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 #: A space that does not simply open a word; such texts are encoded in one go.
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 

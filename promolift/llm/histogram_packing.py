@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from promolift.llm.byte_bpe import encoder
 from promolift.llm.positions import running_totals
 from promolift.llm.words import pieces
+from promolift.sinks.tables import cut_lineage
 
 
 def pack_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -81,7 +82,8 @@ def packed_sequences(
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=names)
 
     names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
-    cuts = source.mapInArrow(cut, ", ".join(f"{n} long" for n in names))
+    # Range partitioning reads its input twice; texts are encoded once.
+    cuts = cut_lineage(source.mapInArrow(cut, ", ".join(f"{n} long" for n in names)))
     placed = running_totals(cuts, ["length", "id", "start", "ids_crc32"], "length")
     # One row per length, at most ``capacity``.
     lengths = placed.groupBy("length").agg(F.count("*").alias("n"), F.min("rows_before").alias("first_row")).collect()
