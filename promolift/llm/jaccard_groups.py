@@ -26,6 +26,8 @@ from promolift.sinks.tables import cut_lineage
 DEALS = 4
 #: Sets in one block of a comparison of all with all.
 BLOCK = 512
+#: Up to so many sets that share a signature are compared as pairs.
+FEW = 16
 
 
 def feature_sets(text: Text, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,29 +173,38 @@ def _links(shared: DataFrame, features: DataFrame, percent: int) -> DataFrame:
 
     ``shared`` has ``signature``, its smallest set ``hub`` and another ``set``.
     Every set is compared with its hub first. Where some that share a signature
-    are still apart, they are compared with each other in blocks of bounded
-    size, inside the tasks: pairs never become rows.
+    are still apart, they are compared with each other: a few as pairs, many in
+    blocks of bounded size inside the tasks, where pairs never become rows.
     """
     hubs = shared.select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
     starred = cut_lineage(_linked_pairs(hubs, features, percent))
     placed = shared.join(components(starred).withColumnRenamed("node", "set"), "set", "left").select(
         "signature", "set", F.coalesce("root", "set").alias("root")
     )
+    # Long texts share many signatures: of those with the same members one is enough.
     apart = (
         placed.groupBy("signature")
-        .agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .agg(
+            F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+            F.bit_xor(F.xxhash64("set")).alias("members"),
+        )
         .filter("low <> high")
-        .select("signature", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        .groupBy("n", "members").agg(F.min("signature").alias("signature"))
     )
+    left = cut_lineage(placed.join(apart.select("signature", "n"), "signature"))
+    few = left.filter(F.col("n") <= FEW)
+    other = few.select("signature", F.col("set").alias("b"), F.col("root").alias("other_root"))
+    pairs = few.join(other, "signature").filter("set < b and root <> other_root").select(F.col("set").alias("a"), "b").distinct()
+    paired = cut_lineage(_linked_pairs(pairs, features, percent))
+    many = left.filter(F.col("n") > FEW).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
     block = F.pmod(F.xxhash64("set"), "blocks")
     blocks = (
-        placed.join(apart, "signature")
-        .select("signature", "set", "root", block.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        many.select("signature", "set", "root", block.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("signature", "set", "root", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
         .join(features, "set")
     )
     joined = blocks.groupBy("signature", "i", "j").applyInArrow(lambda t: _joining_links(t, percent), "a long, b long")
-    return starred.union(cut_lineage(joined))
+    return starred.union(paired).union(cut_lineage(joined))
 
 
 def jaccard_groups(
