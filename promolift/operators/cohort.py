@@ -87,13 +87,13 @@ def single_campaign_params(spark, campaign: Campaign) -> DataFrame:
 
 
 def orders_for_campaigns(orders: DataFrame, params: DataFrame) -> DataFrame:
-    """Pair each order with every campaign whose outcome window it precedes.
+    """Pair each order with every campaign whose outcome window it does not follow; the closing edge counts as inside.
 
     The parameter table is a few rows per campaign and is broadcast after a
     row count, so this is a map-side join with no shuffle of the orders.
     """
     p = broadcast_bounded(params.select(*PARAM_COLUMNS))
-    return orders.join(p, orders["created_dttm"] < p["post_end"], "inner")
+    return orders.join(p, orders["created_dttm"] <= p["post_end"], "inner")
 
 
 def _between_open(ts: Column, lo: Column, hi: Column) -> Column:

@@ -31,11 +31,11 @@ MAX_CONCURRENT_FITS = 8
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees: 100 trees, learning rate 0.05, depth 5 (at most 32 leaves)."""
+    """Gradient-boosted trees: 100 trees, learning rate 0.05, depth 4 (at most 16 leaves)."""
 
     n_trees: int = 100
     learning_rate: float = 0.05
-    max_depth: int = 5
+    max_depth: int = 4
     min_rows_per_leaf: int = 200
     feature_fraction: float = 1.0
     max_bins: int = 32

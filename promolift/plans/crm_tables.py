@@ -212,9 +212,10 @@ def cohort_profile(spark: SparkSession, tables_dir: str, campaign_id: int = DEFA
 
 
 def treatment_summary(spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN) -> DataFrame:
-    """Treated and control counts of a CRM campaign's cohort and the treated share."""
-    cohort = cohort_for_campaign(spark, tables_dir, campaign_id)
-    return treatment_summary_table(cohort)
+    """Treated and control counts of a CRM campaign's cohort and the treated share; one row, zeros for an empty cohort."""
+    summary = treatment_summary_table(cohort_for_campaign(spark, tables_dir, campaign_id))
+    asked = spark.createDataFrame([(campaign_id,)], "campaign_id BIGINT")
+    return asked.join(summary, "campaign_id", "left").fillna(0, ["n_total", "n_treated", "n_control"])
 
 
 def group_balance(spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN) -> DataFrame:

@@ -62,7 +62,7 @@ SELECT p.campaign_id, o.customer_rk,
   sum(o.paid_wo_bonuses_amt) FILTER (WHERE o.created_dttm < p.s) AS revenue_sum,
   avg(o.paid_wo_bonuses_amt) FILTER (WHERE o.created_dttm < p.s) AS avg_check,
   avg(CASE WHEN coalesce(o.discount_amt, 0) > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE o.created_dttm < p.s) AS discount_share
-FROM ({CUSTOMER_ORDERS}) o JOIN ({CRM_PARAMS}) p ON o.created_dttm < p.post_end
+FROM ({CUSTOMER_ORDERS}) o JOIN ({CRM_PARAMS}) p ON o.created_dttm <= p.post_end
 WHERE {campaign_filter}
 GROUP BY 1, 2
 """

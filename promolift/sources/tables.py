@@ -84,7 +84,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for field in schema_of(name).fields:
         src = present.get(field.name.lower())
-        expr = F.col(src).cast(field.dataType) if src else F.lit(None).cast(field.dataType)
+        # Text that cannot be read as the declared type becomes null.
+        expr = F.col(src).try_cast(field.dataType) if src else F.lit(None).cast(field.dataType)
         cols.append(expr.alias(field.name))
     return df.select(*cols)
 

@@ -35,11 +35,11 @@ from promolift.sources.tables import (
 
 
 def order_stream(spark: SparkSession, source_dir: str, pattern: str = "raw_orders*.parquet", max_files: int | None = None) -> DataFrame:
-    """Orders read as a stream (declared schema) from the Parquet files in ``source_dir``."""
-    reader = spark.readStream.schema(schema_of("raw_orders")).option("pathGlobFilter", pattern)
+    """Orders read as a stream (declared schema): files in ``source_dir`` that match ``pattern``, and files in folders that do."""
+    reader = spark.readStream.schema(schema_of("raw_orders"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def _windowed(orders: DataFrame, start, end) -> DataFrame:
