@@ -70,6 +70,8 @@ class Seeds:
     def matches(self, text: Text) -> Iterator[tuple[int, int, float]]:
         """Row, item and score of every passage that is close enough to an item."""
         words, at, entry = self.hits(text)
+        if not len(at):
+            return
         item, row = self.item[entry], text.row[at]
         begin = at - self.place[entry]
         order = np.lexsort((begin, item, row))
