@@ -17,7 +17,14 @@ from promolift.llm.histogram_packing import packed_sequences
 from promolift.llm.jaccard_groups import jaccard_groups
 from promolift.llm.site_lines import drop_widespread_lines
 from promolift.llm.toxicity import held_out_fold, toxicity_scores
-from promolift.sinks.tables import write_table
+from promolift.sinks.tables import cut_lineage, write_table
+from promolift.sources.tables import broadcast_bounded
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose id is not among the dropped; texts are only shuffled if very many ids are."""
+    ids = cut_lineage(dropped.select("doc_id").distinct())
+    return docs.join(broadcast_bounded(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,14 +42,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates; documents without an id stay."""
-    extra = jaccard_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, jaccard_groups(docs).filter("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that contain a benchmark item; documents without an id stay."""
     leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from promolift.llm.components import components
 from promolift.llm.words import Text, mix, pieces, shingles
 from promolift.sinks.tables import cut_lineage
+from promolift.sources.tables import broadcast_bounded
 
 #: Times that a set which leaves many cells empty is dealt anew before empty cells count.
 DEALS = 4
@@ -264,7 +265,8 @@ def jaccard_groups(
     )
     classes = sets.filter("set is not null").groupBy("set").agg(F.min("id").alias("id"))
     wanted = shared.select("set").union(shared.select("hub")).distinct()
-    texts = classes.join(wanted, "set", "left_semi").join(source, "id").select("text")
+    chosen = cut_lineage(classes.join(wanted, "set", "left_semi").select("id"))
+    texts = source.join(broadcast_bounded(chosen), "id").select("text")
     packed = cut_lineage(texts.mapInArrow(pack, "set long, features binary").dropDuplicates(["set"]))
     roots = components(_links(shared, packed, percent))
     rooted = classes.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
