@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.llm.gated_network import predict, train
-from promolift.llm.words import Text, pieces
+from promolift.llm.words import Text, mix, pieces
 
 #: At most about so many labelled rows of each class are used for fitting.
 SAMPLE_PER_CLASS = 4000
@@ -45,23 +45,32 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
     return (np.log(rate / (1 - rate)) - np.log(prior / (1 - prior))).astype(np.float32)
 
 
+def _labelled(texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[Text, np.ndarray]]:
+    """The texts in pieces of bounded size, with their labels."""
+    for piece in pieces([pa.RecordBatch.from_pydict({"text": texts, "toxic": pa.array(toxic)})]):
+        yield Text(piece.column("text")), piece.column("toxic").to_numpy(zero_copy_only=False)
+
+
 class Evidence:
     """What labelled texts say about single words and character strings."""
 
-    def __init__(self, text: Text, toxic: np.ndarray):
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
         n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-        words = text.words()
-        pairs = np.unique(np.stack([words, text.row.astype(np.uint64)]), axis=1)
-        self.words, which = np.unique(pairs[0], return_inverse=True)
-        marked = toxic[pairs[1].astype(np.int64)]
-        self.word_odds = _log_odds(
-            np.bincount(which, weights=marked, minlength=len(self.words)), np.bincount(which, weights=~marked, minlength=len(self.words)), n_toxic, n_clean
-        )
-        row = np.repeat(np.arange(text.rows), np.diff(text.offsets))
-        seen = np.unique((row[text.inside] << CHAR_BITS) | char_grams(text)[text.inside])
-        gram, marked = seen & ((1 << CHAR_BITS) - 1), toxic[seen >> CHAR_BITS]
-        counts = [np.bincount(gram, weights=m, minlength=1 << CHAR_BITS) for m in (marked, ~marked)]
-        self.gram_odds = _log_odds(*counts, n_toxic, n_clean)
+        words, in_toxic, grams = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], np.zeros((2, 1 << CHAR_BITS))
+        for text, mark in _labelled(texts, toxic):
+            hashes = text.words()
+            once = np.unique(mix(hashes + mix(text.row.astype(np.uint64))), return_index=True)[1]
+            words.append(hashes[once])
+            in_toxic.append(mark[text.row[once]])
+            row = np.repeat(np.arange(text.rows), np.diff(text.offsets))[text.inside]
+            seen = np.unique((row << CHAR_BITS) | char_grams(text)[text.inside])
+            for i, of in enumerate((mark, ~mark)):
+                grams[i] += np.bincount(seen & ((1 << CHAR_BITS) - 1), weights=of[seen >> CHAR_BITS], minlength=1 << CHAR_BITS)
+        self.words, which = np.unique(np.concatenate(words), return_inverse=True)
+        marked = np.concatenate(in_toxic)
+        counts = [np.bincount(which, weights=m, minlength=len(self.words)) for m in (marked, ~marked)]
+        self.word_odds = _log_odds(*counts, n_toxic, n_clean)
+        self.gram_odds = _log_odds(*grams, n_toxic, n_clean)
 
     def features(self, text: Text) -> np.ndarray:
         """Per word: its own log odds, and the largest and the mean over its characters."""
@@ -87,21 +96,27 @@ def windows(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, np.minimum(at, len(text.starts) - 1), at < text.bounds[row + 1]
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray) -> tuple[Evidence, dict]:
+def _fit(texts: pa.Array, toxic: np.ndarray) -> tuple[Evidence, dict] | None:
     """Evidence from one half of the sample, network from the other."""
     half = np.arange(len(texts)) % 2 == 0
-    evidence = Evidence(Text(texts.filter(pa.array(half))), toxic[half])
-    text, toxic = Text(texts.filter(pa.array(~half))), toxic[~half]
-    row, at, real = windows(text)
-    x = np.where(real[:, :, None], evidence.features(text)[at], 0).astype(np.float32)
-    # A toxic text need not be toxic throughout: it gives the window with the strongest signs.
-    # Clean texts give that window and one in three of the others.
-    strength = x.max(axis=0).sum(axis=1)
-    order = np.lexsort((-strength, row))
-    strongest = order[np.unique(row[order], return_index=True)[1]]
-    use = ~toxic[row] & (np.arange(len(row)) % 3 == 0)
-    use[strongest] = True
-    return evidence, train(x[:, use], real[:, use], toxic[row[use]].astype(np.float32))
+    evidence = Evidence(texts.filter(pa.array(half)), toxic[half])
+    inputs, marks, targets = [], [], []
+    for text, mark in _labelled(texts.filter(pa.array(~half)), toxic[~half]):
+        if not len(text.starts):
+            continue
+        row, at, real = windows(text)
+        x = np.where(real[:, :, None], evidence.features(text)[at], np.float32(0))
+        # A toxic text need not be toxic throughout: it gives the window with the strongest signs.
+        # Clean texts give that window and one in three of the others.
+        order = np.lexsort((-x.max(axis=0).sum(axis=1), row))
+        use = ~mark[row] & (np.arange(len(row)) % 3 == 0)
+        use[order[np.unique(row[order], return_index=True)[1]]] = True
+        inputs.append(x[:, use])
+        marks.append(real[:, use])
+        targets.append(mark[row[use]].astype(np.float32))
+    if not inputs:
+        return None
+    return evidence, train(np.concatenate(inputs, axis=1), np.concatenate(marks, axis=1), np.concatenate(targets))
 
 
 def toxicity_scores(
