@@ -143,6 +143,20 @@ def segments_for_campaigns(snapshots: DataFrame, params: DataFrame) -> DataFrame
     return pick_latest_snapshot(snapshot_rows(paired, "campaign_id"), ["campaign_id", "customer_id"])
 
 
+def attach_segments(customers: DataFrame, segments: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys``, ``customer_id`` among them.
+
+    Customers without an id match nothing. A further key spreads them over all
+    tasks, where a plain join would send them to one.
+    """
+    spread = F.when(F.col("customer_id").isNull(), F.xxhash64("customer_rk")).otherwise(F.lit(0))
+    return (
+        customers.withColumn("_spread", spread)
+        .join(segments.withColumn("_spread", F.lit(0).cast("bigint")), [*keys, "_spread"], "left")
+        .drop("_spread")
+    )
+
+
 def cohort_from_stats(
     stats: DataFrame,
     bridge: DataFrame | None,
@@ -175,7 +189,7 @@ def cohort_from_stats(
         base = base.withColumn("customer_id", F.lit(None).cast("string"))
     if snapshots is not None and bridge is not None:
         segs = segments_for_campaigns(snapshots, params)
-        base = base.join(segs, ["campaign_id", "customer_id"], "left")
+        base = attach_segments(base, segs, ["campaign_id", "customer_id"])
     else:
         base = base.withColumns(
             {

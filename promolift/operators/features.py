@@ -151,9 +151,9 @@ def one_hot_long(
     )
 
 
-def feature_columns(vocab: Vocabulary) -> DataFrame:
-    """Model feature names per campaign: the numeric features, then the indicators."""
-    campaigns = vocab.levels.select("campaign_id").distinct()
+def feature_columns(cohort: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Model feature names per campaign: the numeric features, then the indicators, if any category has two levels."""
+    campaigns = cohort.select("campaign_id").distinct()
     numeric = campaigns.select(
         "campaign_id", F.explode(F.array(*[F.lit(f) for f in NUMERIC_FEATURES])).alias("feature")
     )

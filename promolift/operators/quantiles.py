@@ -7,8 +7,9 @@ customers. ``exact_quantiles`` instead:
 1. counts each group and brackets the wanted rank with ``percentile_approx``
    (rank error at most n / accuracy on each side),
 2. counts the values below the bracket exactly,
-3. ranks only the values inside the bracket (about 4n / accuracy of them)
-   and reads the two order statistics that the linear interpolation needs.
+3. counts equal values inside the bracket, adds the counts up in value order
+   and reads the two order statistics that the linear interpolation needs. A
+   value that most rows share is one row there.
 
 If a bracket misses its rank (the approximate sketch is a guarantee, so this
 does not happen in practice) the group falls back to the exact aggregate.
@@ -16,7 +17,7 @@ does not happen in practice) the group falls back to the exact aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10000
@@ -66,15 +67,19 @@ def exact_quantiles(
     tgt_b = F.broadcast(tgt)
     paired = vals.join(tgt_b, group_cols)
     below = paired.groupBy(*group_cols, "qi").agg(F.count_if(F.col("x") < F.col("lo_v")).alias("below"))
-    band = paired.where(F.col("x").between(F.col("lo_v"), F.col("hi_v")))
+    band = paired.where(F.col("x").between(F.col("lo_v"), F.col("hi_v"))).groupBy(
+        *group_cols, "qi", "pos", "k", "x"
+    ).agg(F.count(F.lit(1)).alias("ties"))
     w = Window.partitionBy(*group_cols, "qi").orderBy("x")
-    ranked = band.withColumn("r", F.row_number().over(w) - 1).join(below, [*group_cols, "qi"])
-    ranked = ranked.withColumn("idx", F.col("r") + F.col("below"))
-    picks = ranked.where((F.col("idx") == F.col("k")) | (F.col("idx") == F.col("k") + 1)).groupBy(
-        *group_cols, "qi", "pos", "k"
-    ).agg(
-        F.max(F.when(F.col("idx") == F.col("k"), F.col("x"))).alias("v0"),
-        F.max(F.when(F.col("idx") == F.col("k") + 1, F.col("x"))).alias("v1"),
+    ranked = band.withColumn("upto", F.sum("ties").over(w)).join(below, [*group_cols, "qi"])
+    after = F.col("below") + F.col("upto")
+
+    def holds(rank: Column) -> Column:
+        return (rank >= after - F.col("ties")) & (rank < after)
+
+    picks = ranked.groupBy(*group_cols, "qi", "pos", "k").agg(
+        F.max(F.when(holds(F.col("k")), F.col("x"))).alias("v0"),
+        F.max(F.when(holds(F.col("k") + 1), F.col("x"))).alias("v1"),
     )
     value = F.when(F.col("v1").isNull(), F.col("v0")).otherwise(
         F.col("v0") + (F.col("pos") - F.col("k")) * (F.col("v1") - F.col("v0"))

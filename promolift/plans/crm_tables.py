@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from promolift.operators.cohort import (
     COHORT_COLUMNS,
     CohortError,
+    attach_segments,
     build_cohorts,
     campaign_customer_stats,
     cohort_from_stats,
@@ -32,6 +33,7 @@ from promolift.sources.customers import customers_for_keys, latest_segments, res
 from promolift.sources.tables import (
     DEFAULT_LOAD_END,
     DEFAULT_LOAD_START,
+    Campaign,
     broadcast_bounded,
     load_campaign,
     load_orders_with_city,
@@ -63,18 +65,22 @@ def customers_for_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers_for_keys(bridge, orders)
 
 
-def _campaign_stats(spark: SparkSession, tables_dir: str, campaign_id: int) -> DataFrame:
-    campaign = load_campaign(spark, tables_dir, campaign_id)
-    params = single_campaign_params(spark, campaign)
-    orders = customer_orders(load_orders_with_city(spark, tables_dir))
-    return campaign_customer_stats(orders_for_campaigns(orders, params))
+def _campaign_stats(
+    spark: SparkSession, tables_dir: str, campaign: Campaign, first: dt.datetime | None, last: dt.datetime
+) -> DataFrame:
+    """Customer aggregates over the orders from ``first`` to ``last``; both are literals, which reach the scan."""
+    orders = customer_orders(load_orders_with_city(spark, tables_dir)).where(F.col("created_dttm") <= ts_lit(last))
+    if first:
+        orders = orders.where(F.col("created_dttm") >= ts_lit(first))
+    return campaign_customer_stats(orders_for_campaigns(orders, single_campaign_params(spark, campaign)))
 
 
 def customer_period_revenue(
     spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN
 ) -> DataFrame:
     """Each customer's pre-period revenue and post-promo outcome revenue."""
-    stats = _campaign_stats(spark, tables_dir, campaign_id)
+    campaign = load_campaign(spark, tables_dir, campaign_id)
+    stats = _campaign_stats(spark, tables_dir, campaign, campaign.window_start, campaign.window_end)
     return stats.where(F.col("window_orders") > 0).select(
         "campaign_id",
         "customer_rk",
@@ -87,7 +93,8 @@ def pre_period_population(
     spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN
 ) -> DataFrame:
     """Customers with an order in the pre-period, the cohort's base population."""
-    stats = _campaign_stats(spark, tables_dir, campaign_id)
+    campaign = load_campaign(spark, tables_dir, campaign_id)
+    stats = _campaign_stats(spark, tables_dir, campaign, campaign.window_start, campaign.promo_start)
     return stats.where(F.col("pre_orders") > 0).select(
         "campaign_id", "customer_rk", F.col("pre_orders").cast("bigint").alias("pre_orders")
     )
@@ -97,7 +104,8 @@ def treatment_flags(
     spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN
 ) -> DataFrame:
     """Customers who used the campaign code inside the promo window, with first and last use."""
-    stats = _campaign_stats(spark, tables_dir, campaign_id)
+    campaign = load_campaign(spark, tables_dir, campaign_id)
+    stats = _campaign_stats(spark, tables_dir, campaign, campaign.promo_start, campaign.promo_end)
     return stats.where(F.col("uses") > 0).select(
         "campaign_id",
         "customer_rk",
@@ -111,7 +119,8 @@ def rfm_history_features(
     spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN
 ) -> DataFrame:
     """Order count, revenue, average check and discount share before the campaign starts."""
-    stats = _campaign_stats(spark, tables_dir, campaign_id)
+    campaign = load_campaign(spark, tables_dir, campaign_id)
+    stats = _campaign_stats(spark, tables_dir, campaign, None, campaign.promo_start)
     return stats.where(F.col("history_rows") > 0).select(
         "campaign_id",
         "customer_rk",
@@ -142,6 +151,7 @@ def cohort_for_campaign(
     campaign = load_campaign(spark, tables_dir, campaign_id)
     params = single_campaign_params(spark, campaign)
     orders = orders_with_city if orders_with_city is not None else load_orders_with_city(spark, tables_dir)
+    orders = orders.where(F.col("created_dttm") <= ts_lit(campaign.window_end))
     bridge = read_table(spark, tables_dir, "customer_bridge")
     snapshots = read_table(spark, tables_dir, "segment_snapshots")
     return build_cohorts(orders, params, bridge, snapshots, fill_defaults)
@@ -195,19 +205,24 @@ def cohort_profile_table(
     )
 
 
-def _stats_and_cohort(spark: SparkSession, tables_dir: str, params: DataFrame, fill_defaults: bool):
-    orders = customer_orders(load_orders_with_city(spark, tables_dir))
-    stats = campaign_customer_stats(orders_for_campaigns(orders, params))
+def _cohort(spark: SparkSession, tables_dir: str, stats: DataFrame, params: DataFrame, fill_defaults: bool) -> DataFrame:
     bridge = read_table(spark, tables_dir, "customer_bridge")
     snapshots = read_table(spark, tables_dir, "segment_snapshots")
-    return stats, cohort_from_stats(stats, bridge, snapshots, params, fill_defaults)
+    return cohort_from_stats(stats, bridge, snapshots, params, fill_defaults)
+
+
+def _all_stats(spark: SparkSession, tables_dir: str, params: DataFrame) -> DataFrame:
+    orders = customer_orders(load_orders_with_city(spark, tables_dir))
+    return campaign_customer_stats(orders_for_campaigns(orders, params))
 
 
 def cohort_profile(spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN) -> DataFrame:
     """One row describing how a CRM campaign's cohort was formed."""
     campaign = load_campaign(spark, tables_dir, campaign_id)
     params = single_campaign_params(spark, campaign)
-    stats, raw_cohort = _stats_and_cohort(spark, tables_dir, params, fill_defaults=False)
+    # Written once: formation counts and coverage both read it instead of the orders.
+    stats = write_table(_campaign_stats(spark, tables_dir, campaign, None, campaign.window_end), "customer_stats")
+    raw_cohort = _cohort(spark, tables_dir, stats, params, fill_defaults=False)
     return cohort_profile_table(stats, raw_cohort, params.select("campaign_id")).drop("n_treated", "n_control")
 
 
@@ -235,7 +250,7 @@ def all_crm_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     are logged and written to a small side table with the reason.
     """
     params = _all_crm_params(spark, tables_dir)
-    _, cohorts = _stats_and_cohort(spark, tables_dir, params, fill_defaults=True)
+    cohorts = _cohort(spark, tables_dir, _all_stats(spark, tables_dir, params), params, fill_defaults=True)
     written = write_table(cohorts, "all_crm_cohorts", partition_by=["campaign_id"])
     # One row per campaign reaches the driver: the arm sizes that decide what is kept.
     arms = {
@@ -293,7 +308,8 @@ def crm_campaign_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per CRM campaign: formation counts, treatment split and code usage."""
     params = _all_crm_params(spark, tables_dir)
     orders = load_orders_with_city(spark, tables_dir)
-    stats, raw_cohort = _stats_and_cohort(spark, tables_dir, params, fill_defaults=False)
+    stats = write_table(_all_stats(spark, tables_dir, params), "customer_stats")
+    raw_cohort = _cohort(spark, tables_dir, stats, params, fill_defaults=False)
     profile = cohort_profile_table(stats, raw_cohort, params.select("campaign_id"))
     usage = promo_usage_table(orders, read_campaigns(spark, tables_dir)).select(
         "campaign_id", "n_promo", "promo_share"
@@ -311,7 +327,7 @@ def crm_campaign_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crm_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Treated versus control history means for every CRM campaign at once."""
     params = _all_crm_params(spark, tables_dir)
-    _, cohorts = _stats_and_cohort(spark, tables_dir, params, fill_defaults=True)
+    cohorts = _cohort(spark, tables_dir, _all_stats(spark, tables_dir, params), params, fill_defaults=True)
     return group_balance_table(cohorts)
 
 
@@ -334,7 +350,7 @@ def customer_feature_table(
     )
     ids = resolve_customer_ids(bridge)
     segs = latest_segments(snapshots, F.to_date(cut))
-    out = history.join(ids, "customer_rk", "left").join(segs, "customer_id", "left")
+    out = attach_segments(history.join(ids, "customer_rk", "left"), segs, ["customer_id"])
     return out.select(
         "customer_rk", "orders_cnt", "revenue_sum", "avg_check", "discount_share", "home_city",
         "customer_id", "customer_segment", "age", "gender", "report_date",

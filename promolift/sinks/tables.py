@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 LIBRARY_FOLDER = "promolift"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,6 +45,21 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{LIBRARY_FOLDER}/{name}/run={stamp}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Drop a query's shuffle files as soon as its result is written, not when the driver collects garbage.
+
+    The written result replaces them. Should a query run again all the same,
+    Spark makes its shuffle files anew.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -54,7 +72,8 @@ def write_table(
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    with shuffles_freed(spark):
+        writer.parquet(target)
     out = spark.read.schema(df.schema).parquet(target)
     return out.select(*df.columns)
 
@@ -62,4 +81,6 @@ def write_table(
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local checkpoint)."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_freed(df.sparkSession):
+        # The setting is read when a DataFrame is made, hence the new one.
+        return df.select("*").checkpoint(eager=True)

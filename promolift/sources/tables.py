@@ -186,6 +186,16 @@ class Campaign:
     post_period_start: dt.date | None
     post_period_end: dt.date | None
 
+    @property
+    def window_start(self) -> dt.datetime:
+        """Where the pre-period before the promo opens."""
+        return self.promo_start - dt.timedelta(days=self.pre_period_days)
+
+    @property
+    def window_end(self) -> dt.datetime:
+        """Where the outcome period after the promo closes."""
+        return self.promo_end + dt.timedelta(days=self.post_period_days)
+
 
 CAMPAIGN_FIELDS = [
     "campaign_id", "mechanic", "promo_name", "promo_code", "promo_start", "promo_end",

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from promolift.operators.cohort import campaign_customer_stats, crm_params, orders_for_campaigns
+from promolift.operators.cohort import attach_segments, campaign_customer_stats, crm_params, orders_for_campaigns
+from promolift.operators.features import NUMERIC_FEATURES, feature_columns, fit_vocabulary
+from promolift.operators.quantiles import exact_quantiles
 from promolift.plans import campaigns
+from promolift.plans.crm_tables import DEFAULT_CRM_CAMPAIGN, pre_period_population
 from promolift.sources.revenue import daily_revenue
-from promolift.sources.tables import conform, load_campaigns, read_table
+from promolift.sources.tables import conform, load_campaign, load_campaigns, read_table
 from promolift.streaming.revenue_stream import run_daily_revenue_stream
 
 
@@ -52,3 +57,35 @@ def test_a_failing_mechanic_is_reported_in_its_rows(spark, sf0001):
     rows = campaigns._guarded(spark, all_campaigns, "GEO", broken).collect()
     assert {r["campaign_id"] for r in rows} == {c.campaign_id for c in all_campaigns if c.mechanic == "GEO"}
     assert {(r["status"], r["error"]) for r in rows} == {("FAILED", "ValueError: no panel")}
+
+
+def test_quantiles_of_mostly_equal_values(spark):
+    values = [0.0] * 600 + [float(v) for v in range(1, 401)]
+    rows = spark.createDataFrame([(g, v) for g in (1, 2) for v in values], "g int, x double")
+    found = exact_quantiles(rows, ["g"], "x", [0.01, 0.5995, 0.99]).orderBy("g").collect()
+    for row in found:
+        assert [row.q0, row.q1, row.q2] == pytest.approx(np.quantile(values, [0.01, 0.5995, 0.99]))
+
+
+def test_customers_without_an_id_keep_no_segment(spark):
+    customers = spark.createDataFrame([("a", "1"), ("b", None), ("c", None), ("d", "9")], "customer_rk string, customer_id string")
+    segments = spark.createDataFrame([("1", "gold"), (None, "lost")], "customer_id string, customer_segment string")
+    found = attach_segments(customers, segments, ["customer_id"])
+    assert {(r.customer_rk, r.customer_segment) for r in found.collect()} == {("a", "gold"), ("b", None), ("c", None), ("d", None)}
+
+
+def test_feature_columns_without_indicators(spark):
+    cohort = spark.createDataFrame(
+        [(7, "a", "X", "X", "X", "X")], "campaign_id bigint, customer_rk string, home_city string, customer_segment string, age string, gender string"
+    )
+    names = [r.feature for r in feature_columns(cohort, fit_vocabulary(cohort)).collect()]
+    assert sorted(names) == sorted(NUMERIC_FEATURES)
+
+
+def test_campaign_bounds_reach_the_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = pre_period_population(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    start = load_campaign(spark, sf0001, DEFAULT_CRM_CAMPAIGN).window_start
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line and "created_dttm" in line)
+    assert f"GreaterThanOrEqual(created_dttm,{start:%Y-%m-%dT%H:%M}" in pushed

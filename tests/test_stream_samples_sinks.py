@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from promolift.plans.order_samples import promo_plus_sample_orders, sample_orders
+from promolift.sinks import tables
 from promolift.sinks.export import export_scored, same_rows
 from promolift.sources.revenue import revenue_by_day, revenue_by_day_and_city
 from promolift.sources.tables import attach_city, clean_orders, schema_of
@@ -140,3 +141,11 @@ def test_export_round_trip(spark):
     assert same_rows(df, csv_back) and same_rows(df, parquet_back)
     with open(next(p for p in (os.path.join(base, "csv", f) for f in os.listdir(os.path.join(base, "csv"))) if p.endswith(".csv")), encoding="utf-8") as fh:
         assert fh.readline().startswith("campaign_id,customer_rk")
+
+
+def test_written_results_free_their_shuffle_files(spark):
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    before = spark.conf.get(tables.FREE_SHUFFLES)
+    cut = tables.cut_lineage(counts)
+    assert cut.count() == counts.count() == tables.write_table(counts, "freed").count() == 10
+    assert spark.conf.get(tables.FREE_SHUFFLES) == before
