@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 750_000
 #: A space that does not simply open a word; such texts are encoded in one go.
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -17,7 +17,9 @@ class ByteBpe:
     The pre-tokenizer of byte-level BPE never joins a character to a space that
     follows it, so the tokens of a text are those of its words, each with the
     space before it. New words are encoded together, and told apart by their
-    first token, the only one that starts with a space.
+    first token, the only one that starts with a space. The words met first stay
+    remembered, as frequent ones are among them; once ten times as many others
+    have gone by, the texts may have changed and remembering starts anew.
     """
 
     def __init__(self, path: str):
@@ -29,18 +31,23 @@ class ByteBpe:
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self._known: dict[str, bytes] = {}
+        self._others = 0
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
         raw = self._whole([" " + " ".join(words)])[0]
         starts = (np.flatnonzero(self._opens[np.frombuffer(raw, np.uint32)]) * 4).tolist()
-        for word, start, end in zip(words, starts, [*starts[1:], len(raw)], strict=True):
-            self._known[word] = raw[start:end]
+        learned = {word: raw[start:end] for word, start, end in zip(words, starts, [*starts[1:], len(raw)], strict=True)}
+        if self._others > 10 * CACHED_WORDS:
+            self._known, self._others = {}, 0
+        if len(self._known) < CACHED_WORDS:
+            self._known.update(learned)
+        else:
+            self._others += len(learned)
+        return learned
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -52,13 +59,11 @@ class ByteBpe:
         words = [texts[i].split(" ") for i in plain]
         found = [[*map(self._known.get, w[1:])] for w in words]
         new = {x for w, ids in zip(words, found, strict=True) if None in ids for x, i in zip(w[1:], ids, strict=True) if i is None}
-        known = self._known
-        if new:
-            self._learn(list(new))
+        learned = self._learn(list(new)) if new else {}
         firsts = self._whole([w[0] for w in words])
         for i, w, first, ids in zip(plain, words, firsts, found, strict=True):
             if None in ids:
-                ids = [known.get(x) if y is None else y for x, y in zip(w[1:], ids, strict=True)]
+                ids = [learned[x] if y is None else y for x, y in zip(w[1:], ids, strict=True)]
             out[i] = first + b"".join(ids)
         return out
 
