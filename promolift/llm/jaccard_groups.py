@@ -6,6 +6,7 @@ or two of its three cells. For sets whose sizes lie in one band, the similarity
 bounds how many features they differ in, hence there are so many parts that two
 sets that are similar enough agree on a part, or differ in only one of its
 cells, and share a signature. Candidates are then compared exactly, so no link is missed or added.
+Before whole sets travel, short bitmaps rule out pairs that must differ in too many features.
 """
 
 from __future__ import annotations
@@ -113,6 +114,30 @@ def signatures(row: np.ndarray, features: np.ndarray, sizes: np.ndarray, percent
     return np.concatenate(out_row), np.concatenate(out).view(np.int64)
 
 
+def parities(row: np.ndarray, features: np.ndarray, rows: int) -> list[bytes]:
+    """A bitmap for each set: whether an odd number of its features fall on a bit.
+
+    Each bit in which two bitmaps differ stands for at least one feature that only one set has.
+    The number of bits is a power of two, at least twice the number of features.
+    """
+    sizes = np.bincount(row, minlength=rows)
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64))
+    ends = np.cumsum(bits)
+    at = (ends - bits)[row] + (features & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8), bitorder="little").tobytes()
+    return [packed[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), bits.tolist(), strict=True)]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of features in which two sets differ at least; the longer bitmap is folded to the shorter."""
+    short, long = sorted((a, b), key=len)
+    folded, size = int.from_bytes(long, "little"), 8 * len(long)
+    while size > 8 * len(short):
+        size //= 2
+        folded = (folded >> size) ^ (folded & ((1 << size) - 1))
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def _concatenated(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every feature in a column of packed feature sets."""
     column = column.cast(pa.large_binary())
@@ -136,10 +161,22 @@ def _linked_pairs(pairs: DataFrame, features: DataFrame, percent: int) -> DataFr
                     union = np.bincount(row, minlength=part.num_rows) - common
                     yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    both = pairs.join(features.select(F.col("set").alias("a"), F.col("features").alias("features_a")), "a").join(
-        features.select(F.col("set").alias("b"), F.col("features").alias("features_b")), "b"
-    )
-    return both.select("a", "b", "features_a", "features_b").mapInArrow(compare, "a long, b long")
+    def plausible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, *bitmaps = (batch.column(c).to_pylist() for c in ("total", "parity_a", "parity_b"))
+            near = [
+                (100 + percent) * least_difference(a, b) <= (100 - percent) * n for n, a, b in zip(total, *bitmaps, strict=True)
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        for side in ("a", "b"):
+            ends = features.select(F.col("set").alias(side), F.col(column).alias(f"{column}_{side}"), F.col("n").alias(f"n_{side}"))
+            pairs = pairs.join(ends, side)
+        return pairs.select("a", "b", f"{column}_a", f"{column}_b", (F.col("n_a") + F.col("n_b")).alias("total"))
+
+    near = cut_lineage(joined(pairs, "parity").mapInArrow(plausible, "a long, b long"))
+    return joined(near, "features").mapInArrow(compare, "a long, b long")
 
 
 def _joining_links(members: pa.Table, percent: int) -> pa.Table:
@@ -202,7 +239,7 @@ def _links(shared: DataFrame, features: DataFrame, percent: int) -> DataFrame:
     blocks = (
         many.select("signature", "set", "root", block.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("signature", "set", "root", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-        .join(features, "set")
+        .join(features.select("set", "features"), "set")
     )
     joined = blocks.groupBy("signature", "i", "j").applyInArrow(lambda t: _joining_links(t, percent), "a long, b long")
     return starred.union(paired).union(cut_lineage(joined))
@@ -251,11 +288,15 @@ def jaccard_groups(
         for piece in pieces(batches):
             text = Text(piece.column("text"))
             row, features = feature_sets(text, shingle_words)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=text.rows))]) * 8
+            n = np.bincount(row, minlength=text.rows)
+            ends = np.concatenate([[0], np.cumsum(n)]) * 8
             packed = pa.Array.from_buffers(
                 pa.binary(), text.rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(features.tobytes())]
             )
-            yield pa.RecordBatch.from_pydict({"set": pa.array(fingerprints(row, features, text.rows)), "features": packed})
+            yield pa.RecordBatch.from_pydict({
+                "set": pa.array(fingerprints(row, features, text.rows)), "features": packed,
+                "parity": pa.array(parities(row, features, text.rows), pa.binary()), "n": pa.array(n, pa.int64()),
+            })
 
     sets = cut_lineage(source.mapInArrow(describe, "id long, n_shingles long, set long"))
     signed = source.select("text").mapInArrow(sign, "signature long, set long")
@@ -267,7 +308,7 @@ def jaccard_groups(
     wanted = shared.select("set").union(shared.select("hub")).distinct()
     chosen = cut_lineage(classes.join(wanted, "set", "left_semi").select("id"))
     texts = source.join(broadcast_bounded(chosen), "id").select("text")
-    packed = cut_lineage(texts.mapInArrow(pack, "set long, features binary").dropDuplicates(["set"]))
+    packed = cut_lineage(texts.mapInArrow(pack, "set long, features binary, parity binary, n long").dropDuplicates(["set"]))
     roots = components(_links(shared, packed, percent))
     rooted = classes.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
