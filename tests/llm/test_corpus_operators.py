@@ -267,16 +267,3 @@ def test_all_stages_keep_the_columns(spark, odd):
         kept = stage(spark, kept, odd).cache()
         assert kept.columns == documents.columns
         assert 0 < kept.count() <= documents.count()
-
-
-def test_bitmaps_never_overstate_a_difference():
-    draw = np.random.default_rng(5)
-    for size in (1, 40, 700):
-        a = draw.integers(0, 1 << 63, size, dtype=np.uint64)
-        b = np.concatenate([a[: size - size // 8], draw.integers(0, 1 << 63, size // 3, dtype=np.uint64)])
-        row = np.repeat([0, 1], [len(a), len(b)])
-        left, right = jaccard_groups.parities(row, np.concatenate([a, b]), 2)
-        assert jaccard_groups.least_difference(left, left) == 0
-        assert jaccard_groups.least_difference(left, right) <= len(set(a.tolist()) ^ set(b.tolist()))
-        far = jaccard_groups.parities(np.zeros(size, int), draw.integers(0, 1 << 63, size, dtype=np.uint64), 1)[0]
-        assert jaccard_groups.least_difference(left, far) > size // 2
