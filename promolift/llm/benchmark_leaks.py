@@ -1,7 +1,9 @@
 """Search for benchmark items in training texts, edited copies included.
 
-Rare word sequences of an item lead to the passages that may copy it; a
-Smith-Waterman alignment of passage and item, word by word, then decides.
+Word sequences of an item lead to the passages that may copy it. Passages with
+enough words in common are aligned with the item word by word (Smith-Waterman),
+which decides. No sequence is left out for being common, since a leaked item may
+be in many documents.
 """
 
 from __future__ import annotations
@@ -13,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolift.llm.words import Text, pieces, shingles
+from promolift.llm.words import Text, mix, pieces, shingles
 
 SEED_WORDS = 4
-#: A seed is rare if at most so many times as many documents have it as have the item's median seed.
-RARE = 4
 MIN_SCORE = 0.5
 ITEMS_AT_ONCE = 20_000
+#: Words looked at together when passages are compared with their items.
+WORDS_AT_ONCE = 1 << 20
 #: ASCII white space, control characters and punctuation part words here.
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -36,6 +38,20 @@ def align(passage: np.ndarray, item: np.ndarray) -> int:
     return best
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _portions(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Slices of ``sizes`` that sum up to about ``most`` each, or hold one larger size."""
+    ends, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        yield slice(at, stop)
+        at = stop
+
+
 class Seeds:
     """Word sequences of a block of items, with the items and places that have them."""
 
@@ -43,40 +59,68 @@ class Seeds:
         text = Text(items, _SEPARATORS)
         words = text.words()
         self.items = np.split(words, text.bounds[1:-1])
+        self.sizes = text.n_words
         seeds, at = shingles(words, text.row, SEED_WORDS)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.item = seeds[order], text.row[at][order]
         self.place = (at - text.bounds[text.row[at]])[order]
-
-    def keep_rare(self, frequency: dict[int, int]) -> None:
-        n = np.array([frequency.get(int(s), 0) for s in self.seeds.view(np.int64)], np.int64)
-        usual = np.zeros(len(self.items), np.int64)
-        for i in np.unique(self.item):
-            usual[i] = np.sort(n[self.item == i])[(np.sum(self.item == i) - 1) // 2]
-        rare = n <= RARE * np.maximum(usual[self.item], 1)
-        self.seeds, self.item, self.place = self.seeds[rare], self.item[rare], self.place[rare]
-
-    def hits(self, text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Words of ``text``, and the place there and the entry here of every seed found."""
-        words = text.words()
+        self.owned, self.times = np.unique(self._own(words, text.row), return_counts=True)
+
+    @staticmethod
+    def _own(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """One hash for a word and the item it is looked up in."""
+        return mix(words + mix(item.astype(np.uint64) + np.uint64(1)))
+
+    def _in_common(self, words: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """How many words each passage ``low`` to ``high`` has in common with its item, in any order."""
+        common = np.zeros(len(low), np.int64)
+        for some in _portions(high - low, WORDS_AT_ONCE):
+            sizes = (high - low)[some]
+            passage = np.repeat(np.arange(len(sizes)), sizes)
+            own = self._own(words[_ranges(low[some], sizes)], item[some][passage])
+            at = np.minimum(np.searchsorted(self.owned, own), len(self.owned) - 1)
+            found = self.owned[at] == own
+            pair, times = np.unique(passage[found] * len(self.owned) + at[found], return_counts=True)
+            least = np.minimum(times, self.times[pair % len(self.owned)])
+            common[some] = np.bincount(pair // len(self.owned), weights=least, minlength=len(sizes))
+        return common
+
+    def candidates(self, text: Text, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, item and begin of every passage that shares a seed and enough words with an item.
+
+        An alignment is worth no more than the words in common, so none that
+        reaches ``MIN_SCORE`` is lost.
+        """
+        out = [np.zeros((3, 0), np.int64)]
         runs, at = shingles(words, text.row, SEED_WORDS)
-        low = np.searchsorted(self.seeds, runs)
-        found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs) if len(self.seeds) else low[:0]
-        high = np.searchsorted(self.seeds, runs[found], side="right")
-        each = high - low[found]
-        entry = np.repeat(low[found] - np.cumsum(each) + each, each) + np.arange(each.sum())
-        return words, np.repeat(at[found], each), entry
+        if len(self.seeds) and len(runs):
+            low = np.searchsorted(self.seeds, runs)
+            found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs)
+            low, at = low[found], at[found]
+            each = np.searchsorted(self.seeds, runs[found], side="right") - low
+            for some in _portions(each, WORDS_AT_ONCE):
+                entry, place = _ranges(low[some], each[some]), np.repeat(at[some], each[some])
+                row, item, begin = text.row[place], self.item[entry], place - self.place[entry]
+                order = np.lexsort((begin, item, row))
+                hits = np.stack([row, item, begin])[:, order]
+                new = np.ones(len(order), bool)
+                new[1:] = (hits[:, 1:] != hits[:, :-1]).any(axis=0)
+                row, item, begin = hits = hits[:, new]
+                pad = self.sizes[item] // 2 + 1
+                first = np.maximum(text.bounds[row], begin - pad)
+                last = np.minimum(text.bounds[row + 1], begin + self.sizes[item] + pad)
+                out.append(hits[:, self._in_common(words, first, last, item) >= MIN_SCORE * self.sizes[item]])
+        row, item, begin = np.concatenate(out, axis=1)
+        order = np.lexsort((begin, item, row))
+        return row[order], item[order], begin[order]
 
     def matches(self, text: Text) -> Iterator[tuple[int, int, float]]:
         """Row, item and score of every passage that is close enough to an item."""
-        words, at, entry = self.hits(text)
-        if not len(at):
+        words = text.words()
+        row, item, begin = self.candidates(text, words)
+        if not len(row):
             return
-        item, row = self.item[entry], text.row[at]
-        begin = at - self.place[entry]
-        order = np.lexsort((begin, item, row))
-        row, item, begin = row[order], item[order], begin[order]
-        size = np.array([len(i) for i in self.items])[item]
+        size = self.sizes[item]
         apart = np.ones(len(row), bool)
         apart[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(begin) > size[1:] // 2)
         opens = np.flatnonzero(apart)
@@ -117,20 +161,6 @@ def benchmark_leaks(
 def _leaks(source: DataFrame, names: list, texts: pa.Array, id_type: str, item_type: str) -> DataFrame:
     seeds = Seeds(texts)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.seeds) + 1, np.int64)
-        for piece in pieces(batches):
-            text = Text(piece.column("text"), _SEPARATORS)
-            _, at, entry = seeds.hits(text)
-            total += np.bincount(np.unique(np.stack([text.row[at], entry]), axis=1)[1], minlength=len(total))
-        used = np.flatnonzero(total[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.seeds[used].view(np.int64)), pa.array(total[used])], names=["seed", "n"])
-
-    # One row per seed of the block of items, however many documents there are.
-    counted = source.select("text").mapInArrow(count, "seed long, n long")
-    frequency = {r["seed"]: r["n"] for r in counted.groupBy("seed").agg(F.sum("n").alias("n")).collect()}
-    seeds.keep_rare(frequency)
-
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             found = list(seeds.matches(Text(piece.column("text"), _SEPARATORS)))

@@ -245,6 +245,16 @@ def test_copies_and_edited_copies_of_items_are_found(spark):
     assert max(r["score"] for r in found) == 1
 
 
+def test_an_edited_item_in_many_documents_is_found_in_each(spark):
+    # Made-up leaks: every seventh word replaced, the same in all edited copies; two whole copies elsewhere.
+    item = prose(502, 30)
+    edited = " ".join("changed" if i % 7 == 6 else w for i, w in enumerate(item.split()))
+    rows = [(i, f"{prose(i, 40)} {edited if i < 50 else item} {prose(i + 900, 40)}") for i in range(52)] + [(99, prose(99, 300))]
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r["doc_id"]: round(r["score"], 2) for r in found} == {i: 0.73 if i < 50 else 1 for i in range(52)}
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer_path):
     none = docs.limit(0)
     assert byte_shards.byte_shards(none).isEmpty()
