@@ -138,6 +138,14 @@ def test_only_widespread_lines_go(spark):
     assert all(out[i] == f"own {i}\n\nshared by few {i // 3}" for i in range(1, 12))
 
 
+def test_long_passages_go_from_three_sites_on(spark):
+    # Made-up passages of 60 words in otherwise different documents: one on three sites, one on two; and a short line on three.
+    shared, local = prose(700, 60), prose(701, 60)
+    rows = [(i, f"{prose(i, 30)}\n{shared}\nYes.\n{local if i < 2 else prose(i + 50, 9)}", f"s{i}") for i in range(3)]
+    out = {r["doc_id"]: r["text"] for r in site_lines.drop_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert out == {i: t if i == 0 else t.replace(f"{shared}\n", "") for i, t, _ in rows}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_groups_equal_brute_force(spark, odd_rows, size, percent):
     rows = [(r[0], r[1]) for r in odd_rows if r[0] is not None]
