@@ -1,9 +1,10 @@
 """Class-based bigram language model over the whole corpus.
 
-Words are counted over all training texts. Exchange clustering assigns the most
-frequent words to classes, so that the classes predict each other well; all
-other words form one class and are told apart by their counts. A text is scored
-by class transitions and by how likely each class emits the word.
+Words are counted over all training texts. Exchange clustering of the most
+frequent words gives the first classes. Then, in each pass over the corpus,
+every word of the vocabulary moves to the class that its neighbours' classes
+predict best. A text is scored by class transitions and by how likely each class
+emits the word.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,15 @@ from promolift.llm.words import Text, pieces
 from promolift.sinks.tables import cut_lineage
 
 CLASSES = 48
-CLUSTERED_WORDS = 2048
-#: Words whose counts every task holds; the counts of all others are joined.
-FREQUENT_WORDS = 1 << 16
+#: Words that the first classes are made from.
+START_WORDS = 2048
+#: Words whose counts and classes every task holds; those of all others are joined.
+FREQUENT_WORDS = 1 << 18
+#: Words whose neighbours are summed up within a task.
+SUMMED_WORDS = 1 << 16
 EXCHANGE_PASSES = 6
+CORPUS_PASSES = 2
+FOUND = "array<struct<at:int,class:int,n:bigint>>"
 #: Key of the token that ends every text.
 END = 0
 
@@ -162,15 +169,126 @@ def exchange_classes(table: np.ndarray, classes: int = CLASSES, passes: int = EX
     return of
 
 
+class Known:
+    """Class and count of the frequent words; the last entry stands for any other word."""
+
+    def __init__(self, of: np.ndarray, n: np.ndarray):
+        self.of, self.n = np.append(of, CLASSES), np.append(n, 0)
+
+    def read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Rows of about a million words: batch, word ids, row bounds, rare places, classes and counts."""
+        for batch in batches:
+            ends = np.cumsum(pc.list_value_length(batch.column("symbols")).to_numpy(zero_copy_only=False))
+            at = 0
+            while at < batch.num_rows:
+                stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 1_000_000, side="right")))
+                piece = batch.slice(at, stop - at)
+                at = stop
+                ids = piece.column("symbols").flatten().to_numpy()
+                bounds, rare_bounds, found_bounds = (
+                    np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(piece.column(c)), 0).to_numpy())])
+                    for c in ("symbols", "rare", "found")
+                )
+                group, n, rare = self.of[ids], self.n[ids], np.flatnonzero(ids < 0)
+                found = piece.column("found").flatten()
+                place = rare[found.field("at").to_numpy() + np.repeat(rare_bounds[:-1], np.diff(found_bounds))]
+                group[place], n[place] = found.field("class").to_numpy(), found.field("n").to_numpy()
+                yield piece, ids, bounds, rare, group, n
+
+
+def _neighbours(group: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class before and after each word; the end's class lies around every text."""
+    before, after = np.roll(group, 1), np.roll(group, -1)
+    filled = np.diff(bounds) > 0
+    before[bounds[:-1][filled]] = after[bounds[1:][filled] - 1] = CLASSES + 1
+    return before, after
+
+
+def _with_rare(tokens: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add class and count of each text's rare words, as far as they are known."""
+    found = (
+        tokens.select("key", F.posexplode("rare").alias("at", "word")).join(classes, "word")
+        .groupBy("key").agg(F.collect_list(F.struct("at", "class", "n")).alias("found"))
+    )
+    return cut_lineage(tokens.join(found, "key", "left").withColumn("found", F.col("found").cast(FOUND)))
+
+
+def class_grid(tokens: DataFrame, known: Known) -> np.ndarray:
+    """How often each class follows another in the training texts."""
+    groups = CLASSES + 2
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grid = np.zeros(groups * groups, np.int64)
+        for _, _, bounds, _, group, _ in known.read(batches):
+            before, after = _neighbours(group, bounds)
+            last = group[after == groups - 1]
+            empty = int((np.diff(bounds) == 0).sum())
+            grid += np.bincount(np.concatenate([before * groups + group, last * groups + groups - 1]), minlength=len(grid))
+            grid[-1] += empty
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(grid))), pa.array(grid)], names=["pair", "n"])
+
+    # One row per pair of classes.
+    rows = tokens.filter("training").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    grid = np.zeros(groups * groups)
+    for row in rows:
+        grid[row["pair"]] = row["n"]
+    return grid.reshape(groups, groups)
+
+
+def best_classes(tokens: DataFrame, known: Known, words: np.ndarray, grid: np.ndarray) -> DataFrame:
+    """The class of every ``word`` of the training texts that makes its neighbours' classes most likely."""
+    groups = CLASSES + 2
+    # Neighbours without a class say nothing.
+    apart = np.log((grid + 0.5) / np.outer(grid.sum(axis=1) + groups, grid.sum(axis=0) + groups))
+    weights = np.concatenate([apart[:, :CLASSES], apart[:CLASSES].T])
+    weights[[CLASSES, groups + CLASSES]] = 0
+    summed = words[:SUMMED_WORDS]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(len(summed) * 2 * groups, np.int32)
+        for piece, ids, bounds, rare, group, _ in known.read(batches):
+            before, after = _neighbours(group, bounds)
+            often = (ids >= 0) & (ids < len(summed))
+            slot = ids[often].astype(np.int64) * 2 * groups
+            table += np.bincount(np.concatenate([slot + before[often], slot + groups + after[often]]), minlength=len(table)).astype(np.int32)
+            word = np.append(words, 0)[ids]
+            word[rare] = piece.column("rare").flatten().to_numpy()
+            word, slots = np.tile(word[~often], 2), np.concatenate([before[~often], after[~often] + groups])
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(slots, pa.int32()), pa.array(np.ones(len(word), np.int32))], names=names)
+        used = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(summed[used // (2 * groups)]), pa.array(used % (2 * groups), pa.int32()), pa.array(table[used])], names=names)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, sums = np.zeros(0, np.int64), np.zeros((0, CLASSES))
+        for batch in batches:
+            word, slot, n = (batch.column(c).to_numpy() for c in names)
+            if not len(word):
+                continue
+            opens = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            score, word = np.add.reduceat(weights[slot] * n[:, None], opens), word[opens]
+            if len(held) and held[0] == word[0]:
+                score[0] += sums[0]
+            else:
+                score, word = np.concatenate([sums, score]), np.concatenate([held, word])
+            held, sums = word[-1:], score[-1:]
+            yield pa.RecordBatch.from_arrays([pa.array(word[:-1]), pa.array(score[:-1].argmax(axis=1), pa.int32())], names=["word", "class"])
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(sums.argmax(axis=1), pa.int32())], names=["word", "class"])
+
+    names = ["word", "slot", "n"]
+    counted = tokens.filter("training").mapInArrow(count, "word long, slot int, n int")
+    return counted.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, class int")
+
+
 def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a class bigram model and by smoothed word counts.
 
     Both learn from the rows where ``training`` holds. A-Z are lower-cased, and
     each text has one end token. ``base_score`` is the sum of log10 of
     (count + 1) / (all tokens + distinct tokens + 1); ``score`` is the class
-    model's log10 probability of the text. A null text is empty. Null ids and
-    repeated rows are scored like any other, other columns are ignored, no rows
-    give no rows, and without training rows every token is unknown.
+    model's log10 probability of the text, where an unknown word counts as one
+    more word of the class with the most words. A null text is empty. Null ids
+    and repeated rows are scored like any other, other columns are ignored, no
+    rows give no rows, and without training rows every token is unknown.
     """
     source = docs.select(
         F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).alias("text")
@@ -180,66 +298,66 @@ def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id"
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, n = _most_frequent(counts, FREQUENT_WORDS)
     words, n = words[words != END], n[words != END]
-    clustered = words[:CLUSTERED_WORDS]
-    table = neighbour_counts(learned, clustered)
-    of = exchange_classes(table)
-    groups = CLASSES + 2
-    member = np.eye(groups)[of]
-    grid = member.T @ table @ member
-    step = np.log10((grid + 1) / (grid.sum(axis=1, keepdims=True) + groups))
-    size = len(clustered)
-    held = np.bincount(of[:size], weights=n[:size], minlength=groups)
-    emit = np.log10(n[:size] / held[of[:size]])
-    end_count = int(table[:, -1].sum())
-    others = total - int(n[:size].sum()) - end_count
-    other_words = distinct - size - (end_count > 0)
-    base_all, other_all = np.log10(total + distinct + 1), np.log10(others + other_words + 1)
-    known = np.log10(n + 1)
     lookup = Lookup(words)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = TaskContext.get().partitionId() << 33
         for piece in pieces(batches):
             text = Text(piece.column("text"))
             hashes = text.words().view(np.int64)
-            at = lookup(hashes)
-            rare = at < 0
-            symbol = np.where(rare | (at >= size), size, at)
-            group = of[symbol]
-            before, last = _before(group, text, groups - 1)
-            log_count = np.where(rare, 0.0, known[at] if len(known) else 0.0)
-            word = np.where(symbol < size, emit[np.minimum(symbol, size - 1)] if size else 0.0, log_count - other_all)
+            ids = lookup(hashes)
+            rare_ends = np.concatenate([[0], np.cumsum(np.bincount(text.row[ids < 0], minlength=text.rows))])
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(key + np.arange(text.rows)), "id": piece.column("id"), "training": piece.column("training"),
+                "symbols": pa.ListArray.from_arrays(pa.array(text.bounds, pa.int32()), pa.array(ids, pa.int32())),
+                "rare": pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(hashes[ids < 0])),
+            })
+            key += text.rows
+
+    id_type = source.schema["id"].dataType.simpleString()
+    tokens = cut_lineage(source.mapInArrow(number, f"key long, id {id_type}, training boolean, symbols array<int>, rare array<long>"))
+    start = exchange_classes(neighbour_counts(learned, words[:START_WORDS]))[:-2]
+    known = Known(np.concatenate([start, np.full(len(words) - len(start), CLASSES)]), n)
+    classed = tokens.withColumn("found", F.lit(None).cast(FOUND))
+    grid = class_grid(classed, known)
+    for _ in range(CORPUS_PASSES):
+        classes = cut_lineage(best_classes(classed, known, words, grid).join(counts, "word"))
+        frequent = classes.filter(F.col("n") >= int(n.min(initial=total + 1))).toPandas()
+        of = np.zeros(len(words), np.int64)
+        of[lookup(frequent["word"].to_numpy(np.int64))] = frequent["class"].to_numpy(np.int64)
+        known = Known(of, n)
+        classed = _with_rare(tokens, classes)
+        grid = class_grid(classed, known)
+    held, size = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
+    for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        held[row["class"]], size[row["class"]] = row["n"], row["words"]
+    largest = int(np.argmax(size))
+    step = np.log10((grid + 1) / (grid.sum(axis=1, keepdims=True) + CLASSES + 1))
+    emit_all, base_all = np.log10(held + size + 1), np.log10(total + distinct + 1)
+    end_count = int(grid[:, -1].sum())
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, _, bounds, _, group, n in known.read(batches):
+            group[group == CLASSES] = largest
+            before, after = _neighbours(group, bounds)
+            lengths = np.diff(bounds)
+            row, log_count = np.repeat(np.arange(len(lengths)), lengths), np.log10(n + 1)
+            last = np.full(len(lengths), CLASSES + 1)
+            last[lengths > 0] = group[after == CLASSES + 1]
 
             def rows(values: np.ndarray) -> np.ndarray:
-                return np.bincount(text.row, weights=values, minlength=text.rows)
+                return np.bincount(row, weights=values, minlength=len(lengths))
 
-            rare_ends = np.concatenate([[0], np.cumsum(np.bincount(text.row[rare], minlength=text.rows))])
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array(key + np.arange(text.rows)),
-                "id": piece.column("id"),
-                "training": piece.column("training"),
-                "n_tokens": pa.array(text.n_words + 1),
-                "n_frequent": pa.array(rows(~rare).astype(np.int64) + (end_count > 0)),
-                "base": pa.array(rows(log_count) + np.log10(end_count + 1) - (text.n_words + 1) * base_all),
-                "model": pa.array(rows(step[before, group] + word) + step[last, groups - 1]),
-                "rare": pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(hashes[rare])),
+                "id": piece.column("id"), "held_out": pc.invert(piece.column("training")), "n_tokens": pa.array(lengths + 1),
+                "n_known": pa.array(rows(n > 0).astype(np.int64) + (end_count > 0)),
+                "train_tokens": pa.array(np.full(len(lengths), total, np.int64)),
+                "base_score": pa.array(rows(log_count) + np.log10(end_count + 1) - (lengths + 1) * base_all),
+                "score": pa.array(rows(step[before, group] + log_count - emit_all[group]) + step[last, CLASSES + 1]),
             })
-            key += text.rows
 
-    fields = f"key long, id {source.schema['id'].dataType.simpleString()}, training boolean, n_tokens long, n_frequent long, base double, model double, rare array<long>"
-    scored = cut_lineage(source.mapInArrow(score, fields))
-    rare = (
-        scored.select("key", F.explode("rare").alias("word"))
-        .join(counts, "word")
-        .groupBy("key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts"))
-    )
-    found = F.coalesce("log_counts", F.lit(0.0))
-    return scored.drop("rare").join(rare, "key", "left").select(
-        F.col("id").alias(id_col), (~F.col("training")).alias("held_out"), "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + found).alias("base_score"), (F.col("model") + found).alias("score"),
-    )
+    fields = f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return classed.mapInArrow(score, fields).withColumnRenamed("id", id_col)
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,6 +226,22 @@ def test_classes_separate_words_that_alternate():
     assert len({*of[0:8:2]}) == len({*of[1:8:2]}) == 1
 
 
+def test_rare_words_get_classes_of_their_own(spark, monkeypatch):
+    # Made-up texts where words of two kinds alternate; all but the 20 most frequent words are rare.
+    monkeypatch.setattr(class_ngrams, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(class_ngrams, "START_WORDS", 20)
+    draw = random.Random(5)
+    kinds = [[f"{k}{i}" for i in range(200)] for k in "ab"]
+    texts = [" ".join(kinds[i % 2][min(int(draw.paretovariate(0.5)) - 1, 199)] for i in range(60)) for _ in range(300)]
+    rare = " ".join(kinds[i % 2][100 + i] for i in range(60))
+    mixed = " ".join([*rare.split()[::2], *rare.split()[1::2]])
+    rows = [*enumerate([*texts, rare]), (1000, rare), (1001, mixed)]
+    got = class_ngrams.class_model_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).collect()
+    score = {r["doc_id"]: (r["base_score"], r["score"]) for r in got}
+    assert score[1000][0] == pytest.approx(score[1001][0])
+    assert score[1000][1] > score[1001][1] + 30
+
+
 def test_toxic_words_are_learned(spark):
     # Made-up insults: one whole word, and one stem with changing ends.
     rows = []
