@@ -7,8 +7,8 @@ import re
 import numpy as np
 
 CACHED_WORDS = 750_000
-#: A space that does not simply open a word; such texts are encoded in one go.
-_ODD_SPACE = re.compile(r" (?:\s|\Z)")
+#: A space that does not simply open a word.
+_ODD_SPACE = r" (?:\s|\Z)"
 
 
 class ByteBpe:
@@ -26,10 +26,18 @@ class ByteBpe:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        #: Tokens that a text may hold written out; they count as one token there.
+        self.special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # Texts with an odd space or such a token are encoded in one go.
+        self._odd = re.compile("|".join([_ODD_SPACE, *map(re.escape, self.special)]))
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        # Each character of a token stands for one byte, those of special tokens for themselves.
+        self.sizes = np.zeros(len(self._opens), np.int64)
+        self.sizes[list(vocabulary.values())] = [*map(len, vocabulary)]
         self._known: dict[str, bytes] = {}
         self._others = 0
 
@@ -52,7 +60,7 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out: list[bytes] = [b""] * len(texts)
-        odd = [i for i, t in enumerate(texts) if _ODD_SPACE.search(t)]
+        odd = [i for i, t in enumerate(texts) if self._odd.search(t)]
         for i, ids in zip(odd, self._whole([texts[i] for i in odd]), strict=True):
             out[i] = ids
         plain = sorted(set(range(len(texts))) - set(odd))
@@ -68,6 +76,10 @@ class ByteBpe:
         return out
 
 
+    def decode(self, ids: bytes) -> str:
+        return self._tokenizer.decode(np.frombuffer(ids, np.uint32).tolist(), skip_special_tokens=False)
+
+
 _loaded: dict[str, ByteBpe] = {}
 
 
