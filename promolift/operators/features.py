@@ -8,8 +8,7 @@ small grouped aggregates:
 2. revenue columns winsorised at their 1st and 99th percentiles per campaign,
 3. categories expanded into 0/1 indicators, dropping the first level of each.
 
-The category vocabulary (a few hundred levels at most) and the quantile bounds
-are the only things that reach the driver.
+Nothing of this passes through the driver.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ NUMERIC_FEATURES = [
     "log_revenue_pre", "is_new_customer", "revenue_per_order",
 ]
 
-# The vocabulary is collected to the driver only below this many levels.
+# The vocabulary is broadcast only below this many levels.
 MAX_LEVELS = 100_000
 
 
@@ -87,7 +86,11 @@ def clip_outliers(
     cols = [c for c in (cols or CLIP_COLUMNS) if c in df.columns]
     if not cols:
         return df
-    bounds = clip_bounds(df, cols, lower_q, upper_q, exact, group_cols)
+    return clip_to(df, clip_bounds(df, cols, lower_q, upper_q, exact, group_cols), cols, group_cols)
+
+
+def clip_to(df: DataFrame, bounds: DataFrame, cols: list[str], group_cols: tuple[str, ...] = ("campaign_id",)) -> DataFrame:
+    """Move values of ``cols`` outside the bounds of ``clip_bounds`` to the nearer bound."""
     # One row per campaign: broadcast back onto the customers.
     joined = df.join(F.broadcast(bounds), list(group_cols), "left")
     clipped = {
@@ -177,37 +180,3 @@ def feature_matrix_long(cohort: DataFrame, vocab: Vocabulary | None = None) -> D
         "campaign_id", "customer_rk", "T", "y", "feature", F.col("value").cast("double").alias("value")
     )
     return numeric.unionByName(indicators).select("campaign_id", "customer_rk", "feature", "value", "T", "y")
-
-
-def vocabulary_names(vocab: Vocabulary, campaign_id: int) -> list[tuple[str, str, str]]:
-    """(category, level, feature) triples of one campaign, in a fixed order (driver-side, bounded)."""
-    rows = (
-        vocab.levels.where(F.col("campaign_id") == F.lit(campaign_id))
-        .select("category", "level", "feature")
-        .orderBy("category", "level")
-        .limit(MAX_LEVELS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} category levels; encode with a hashed vector instead")
-    return [(r["category"], r["level"], r["feature"]) for r in rows]
-
-
-def wide_model_input(cohort: DataFrame, campaign_id: int, exact: bool = True) -> tuple[DataFrame, list[str], list[str]]:
-    """Wide model table of one campaign with safe column names.
-
-    Returns the table (cohort columns, raw categories kept, plus ``x0..xk``),
-    the feature names in vector order, and the internal column names.
-    """
-    one = cohort.where(F.col("campaign_id") == F.lit(campaign_id))
-    prepared = model_table(one, exact=exact)
-    names = list(NUMERIC_FEATURES)
-    exprs = [F.col(f).cast("double") for f in NUMERIC_FEATURES]
-    for category, level, feature in vocabulary_names(fit_vocabulary(one), campaign_id):
-        names.append(feature)
-        exprs.append(F.coalesce((F.col(category) == F.lit(level)).cast("double"), F.lit(0.0)))
-    internal = [f"x{i}" for i in range(len(names))]
-    if not names:
-        raise ValueError("the model has no feature columns")
-    wide = prepared.withColumns({n: e for n, e in zip(internal, exprs)})
-    return wide, names, internal

@@ -1,94 +1,260 @@
-"""Learners used by the CRM estimators.
+"""Learners of the CRM estimators.
 
-``BoostedTrees`` wraps MLlib's gradient-boosted trees, which train on
-distributed data (one aggregation job per tree level). Independent fits -- the
-two arms of an X-learner stage, the folds of cross-fitting -- are submitted
-together from a small thread pool, so Spark schedules their jobs side by side
-instead of one after another.
+Customers of a campaign are dealt by hash into blocks of about ``BLOCK_ROWS``.
+Every block is a random sample of the campaign and gets models of its own, which
+measure its customers; the blocks' totals add up. So a fit never needs more than
+one block, all blocks, folds, replicates and campaigns are fitted side by side,
+and a lost executor costs only the blocks that it held.
+
+A learner is any function that takes customers, a target and weights, and returns
+a function that predicts the target of other customers. ``BoostedTrees``,
+``linear`` and ``cell_mean`` are learners.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from typing import TypeVar
-
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = "features"
+BLOCK_ROWS = 100_000
+BLOCK = ["campaign_id", "block"]
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """How customers become bins: upper edges of each number's bins, and the levels of each category.
+
+    A level that is not listed belongs to no level, and the first level of each
+    category cannot be told from those, so it has no indicator.
+    """
+
+    numbers: tuple[str, ...]
+    edges: tuple[tuple[float, ...], ...]
+    categories: tuple[str, ...]
+    levels: tuple[tuple[str, ...], ...]
+
+    @staticmethod
+    def of(rows: pd.DataFrame, numbers: Sequence[str], categories: Sequence[str], bins: int = 64) -> Encoding:
+        shares = np.arange(1, bins) / bins
+        edges = [np.unique(np.quantile(rows[c].to_numpy(float), shares, method="higher")) if len(rows) else np.zeros(0) for c in numbers]
+        levels = [sorted(rows[c].dropna().astype(str).unique()) for c in categories]
+        return Encoding(tuple(numbers), tuple(tuple(e.tolist()) for e in edges), tuple(categories), tuple(map(tuple, levels)))
+
+    def __call__(self, rows: pd.DataFrame) -> Customers:
+        numbers = rows[list(self.numbers)].to_numpy(float).reshape(len(rows), len(self.numbers))
+        codes = [pd.Categorical(rows[c], categories=list(levels)).codes.astype(np.int32) for c, levels in zip(self.categories, self.levels)]
+        sizes = [len(e) + 1 for e in self.edges] + [len(levels) + 1 for levels in self.levels]
+        columns = [np.searchsorted(e, numbers[:, i]) for i, e in enumerate(self.edges)] + [code + 1 for code in codes]
+        starts = np.cumsum([0, *sizes])[:-1]
+        bins = np.stack([c + s for c, s in zip(columns, starts)], axis=1).astype(np.int32) if columns else np.zeros((len(rows), 0), np.int32)
+        return Customers(self, numbers, bins)
+
+
+class Bins:
+    """What each bin of an encoding is, over all columns one after the other."""
+
+    def __init__(self, encoding: Encoding):
+        sizes = [len(e) + 1 for e in encoding.edges] + [len(levels) + 1 for levels in encoding.levels]
+        self.column = np.repeat(np.arange(len(sizes)), sizes)
+        self.start = np.repeat(np.cumsum([0, *sizes])[:-1], sizes)
+        self.ordered = self.column < len(encoding.edges)
+        place = np.arange(len(self.column)) - self.start
+        # An indicator is a feature of its own, a number is one feature with many bins.
+        self.usable = self.ordered | (place >= 2)
+        self.feature = np.cumsum(np.where(self.ordered, place == 0, self.usable)) - 1
+        self.n_features = int(self.feature.max(initial=-1)) + 1
+        labels = [f"{c}_{v}" for c, levels in zip(encoding.categories, encoding.levels) for v in levels[1:]]
+        self.names = [*encoding.numbers, *labels]
+
+
+@dataclass
+class Customers:
+    """Rows of customers as numbers and as bins."""
+
+    encoding: Encoding
+    numbers: np.ndarray
+    bins: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.bins)
+
+    def __getitem__(self, rows: np.ndarray) -> Customers:
+        return Customers(self.encoding, self.numbers[rows], self.bins[rows])
+
+
+Predict = Callable[[Customers], np.ndarray]
+Learner = Callable[[Customers, np.ndarray, np.ndarray], Predict]
+
 
-T = TypeVar("T")
+@dataclass
+class Forest:
+    """Fitted trees. A split moves rows of leaf ``leaf`` beyond ``bin`` (or outside it, for a level) to a new leaf."""
 
-# Concurrent model fits submitted by one job.
-MAX_CONCURRENT_FITS = 8
+    base: float
+    splits: list[list[tuple[int, int]]] = field(default_factory=list)
+    values: list[list[float]] = field(default_factory=list)
+    classify: bool = False
+    gains: dict[str, float] = field(default_factory=dict)
+
+    def __call__(self, customers: Customers) -> np.ndarray:
+        bins = Bins(customers.encoding)
+        value = np.full(len(customers), self.base)
+        for splits, steps in zip(self.splits, self.values):
+            leaf = np.zeros(len(customers), np.int64)
+            for new, (old, at) in enumerate(splits, start=1):
+                leaf[(leaf == old) & _beyond(bins, customers.bins, at)] = new
+            value += np.array(steps)[leaf]
+        return 1 / (1 + np.exp(-value)) if self.classify else value
+
+
+def _beyond(bins: Bins, rows: np.ndarray, at: int) -> np.ndarray:
+    column = rows[:, bins.column[at]]
+    return column > at if bins.ordered[at] else column != at
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees: 100 trees, learning rate 0.05, depth 4 (at most 16 leaves)."""
+    """Gradient-boosted trees, grown leaf by leaf where the loss falls most, over histograms of gradients."""
 
     n_trees: int = 100
     learning_rate: float = 0.05
-    max_depth: int = 4
+    max_leaves: int = 31
     min_rows_per_leaf: int = 200
     feature_fraction: float = 1.0
-    max_bins: int = 32
+    classify: bool = False
     seed: int = 42
 
-    def with_(self, **changes) -> BoostedTrees:
-        return replace(self, **changes)
-
-    def _common(self) -> dict:
-        subset = "all" if self.feature_fraction >= 1.0 else str(self.feature_fraction)
-        return dict(
-            featuresCol=FEATURES,
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            featureSubsetStrategy=subset,
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-
-    def regressor(self, label: str, weight: str | None = None, prediction: str = "prediction") -> GBTRegressor:
-        est = GBTRegressor(labelCol=label, predictionCol=prediction, **self._common())
-        if weight:
-            est.setWeightCol(weight)
-        return est
-
-    def classifier(self, label: str, weight: str | None = None) -> GBTClassifier:
-        est = GBTClassifier(labelCol=label, **self._common())
-        if weight:
-            est.setWeightCol(weight)
-        return est
-
-
-# Defaults of the models the CRM estimators fit.
-PROPENSITY_TREES = BoostedTrees(min_rows_per_leaf=100)
-XLEARNER_TREES = BoostedTrees(min_rows_per_leaf=200, feature_fraction=0.8)
-DML_TREES = BoostedTrees(min_rows_per_leaf=200)
-
-
-def assemble(df: DataFrame, input_cols: Sequence[str]) -> DataFrame:
-    """Add the ``features`` vector from numeric columns."""
-    return VectorAssembler(inputCols=list(input_cols), outputCol=FEATURES, handleInvalid="keep").transform(df)
-
-
-def positive_probability(col: str = "probability") -> Column:
-    return vector_to_array(F.col(col))[1]
-
-
-def run_concurrently(tasks: Sequence[Callable[[], T]], max_workers: int = MAX_CONCURRENT_FITS) -> list[T]:
-    """Run independent Spark fits from a thread pool; results keep the task order."""
-    if len(tasks) == 1:
-        return [tasks[0]()]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
+    def __call__(self, customers: Customers, target: np.ndarray, weight: np.ndarray) -> Forest:
+        """Without rows the model predicts 0; with fewer than two leaves' rows, their mean."""
+        if not len(customers) or not weight.sum():
+            return Forest(0.0, classify=self.classify)
+        base = float(np.average(target, weights=weight))
+        if self.classify:
+            share = min(max(base, 1e-6), 1 - 1e-6)
+            base = float(np.log(share / (1 - share)))
+        forest = Forest(base, classify=self.classify)
+        if len(customers) < 2 * self.min_rows_per_leaf:
+            return forest
+        bins, draws = Bins(customers.encoding), np.random.default_rng(self.seed)
+        drawn = max(1, round(self.feature_fraction * bins.n_features))
+        gains, value = np.zeros(bins.n_features), np.full(len(customers), base)
+        for _ in range(self.n_trees):
+            if self.classify:
+                chance = 1 / (1 + np.exp(-value))
+                slope, bend = weight * (chance - target), weight * chance * (1 - chance)
+            else:
+                slope, bend = weight * (value - target), weight
+            allowed = np.zeros(bins.n_features, bool)
+            allowed[draws.permutation(bins.n_features)[:drawn]] = True
+            splits, leaves = self._grow(bins, customers.bins, slope, bend, bins.usable & allowed[bins.feature], gains)
+            steps = []
+            for rows in leaves:
+                steps.append(-self.learning_rate * float(slope[rows].sum() / max(bend[rows].sum(), 1e-12)))
+                value[rows] += steps[-1]
+            forest.splits.append(splits)
+            forest.values.append(steps)
+        forest.gains = dict(zip(bins.names, gains.tolist()))
+        return forest
+
+    def _grow(
+        self, bins: Bins, rows: np.ndarray, slope: np.ndarray, bend: np.ndarray, usable: np.ndarray, gains: np.ndarray
+    ) -> tuple[list[tuple[int, int]], list[np.ndarray]]:
+        """Splits of one tree and the rows of its leaves; adds each feature's gain to ``gains``."""
+        width = rows.shape[1]
+
+        def summed(some: np.ndarray) -> np.ndarray:
+            at = rows[some].ravel()
+            size = len(usable)
+            return np.stack([
+                np.bincount(at, np.repeat(slope[some], width), size), np.bincount(at, np.repeat(bend[some], width), size), np.bincount(at, minlength=size),
+            ])
+
+        def best(sums: np.ndarray) -> tuple[float, int]:
+            total = sums[:, bins.column == 0].sum(axis=1)[:, None]
+            up_to = np.cumsum(sums, axis=1)
+            near = np.where(bins.ordered, up_to - np.where(bins.start, up_to[:, bins.start - 1], 0), sums)
+            far = total - near
+            fits = usable & (near[2] >= self.min_rows_per_leaf) & (far[2] >= self.min_rows_per_leaf) & (near[1] > 0) & (far[1] > 0)
+            if not fits.any():
+                return 0.0, -1
+            at = np.flatnonzero(fits)
+            gain = near[0, at] ** 2 / near[1, at] + far[0, at] ** 2 / far[1, at] - total[0] ** 2 / total[1]
+            top = int(np.argmax(gain))
+            return float(gain[top]), int(at[top])
+
+        everyone = np.arange(len(rows))
+        sums = [summed(everyone)]
+        leaves, chosen, splits = [everyone], [best(sums[0])], []
+        while len(leaves) < self.max_leaves:
+            old = max(range(len(leaves)), key=lambda i: chosen[i][0])
+            gain, at = chosen[old]
+            if at < 0 or gain <= 1e-9:
+                break
+            gains[bins.feature[at]] += gain
+            beyond = _beyond(bins, rows[leaves[old]], at)
+            parts = leaves[old][~beyond], leaves[old][beyond]
+            splits.append((old, at))
+            smaller = int(len(parts[1]) < len(parts[0]))
+            # Too few rows to split again need no sums.
+            counted = summed(parts[smaller]) if max(map(len, parts)) >= 2 * self.min_rows_per_leaf else None
+            pair = [counted, counted if counted is None else sums[old] - counted]
+            if smaller:
+                pair.reverse()
+            options = [best(s) if s is not None and len(p) >= 2 * self.min_rows_per_leaf else (0.0, -1) for s, p in zip(pair, parts)]
+            leaves[old], sums[old], chosen[old] = parts[0], pair[0], options[0]
+            leaves.append(parts[1])
+            sums.append(pair[1])
+            chosen.append(options[1])
+        return splits, leaves
+
+
+def linear(customers: Customers, target: np.ndarray, weight: np.ndarray) -> Predict:
+    """Weighted linear regression on the numbers and the categories' indicators, hardly shrunk."""
+    if not len(customers):
+        return lambda others: np.zeros(len(others))
+    centre, spread = customers.numbers.mean(axis=0), customers.numbers.std(axis=0) + 1e-9
+    bins = Bins(customers.encoding)
+    indicators = np.flatnonzero(~bins.ordered & bins.usable)
+
+    def design(rows: Customers) -> np.ndarray:
+        levels = rows.bins[:, bins.column[indicators]] == indicators
+        return np.column_stack([np.ones(len(rows)), (rows.numbers - centre) / spread, levels])
+
+    x = design(customers)
+    ridge = np.full(x.shape[1], 1e-3 * weight.sum())
+    ridge[0] = 0
+    found = np.linalg.lstsq((x.T * weight) @ x + np.diag(ridge), x.T @ (weight * target), rcond=None)[0]
+    return lambda others: design(others) @ found
+
+
+def cell_mean(customers: Customers, target: np.ndarray, weight: np.ndarray) -> Predict:
+    """Weighted mean among customers alike in their first two numbers, by quarters; the overall mean for an empty cell."""
+    if not len(customers):
+        return lambda others: np.zeros(len(others))
+    cuts = np.quantile(customers.numbers[:, :2], [0.25, 0.5, 0.75], axis=0)
+
+    def cell(rows: Customers) -> np.ndarray:
+        return sum(np.searchsorted(cuts[:, i], rows.numbers[:, i]) * 4**i for i in range(cuts.shape[1]))
+
+    total = np.bincount(cell(customers), weight * target, 16)
+    held = np.bincount(cell(customers), weight, 16)
+    mean = np.where(held > 0, total / np.maximum(held, 1e-12), np.average(target, weights=weight))
+    return lambda others: mean[cell(others)]
+
+
+# Defaults of the models that the CRM estimators fit.
+PROPENSITY_TREES = BoostedTrees(min_rows_per_leaf=100, classify=True)
+XLEARNER_TREES = BoostedTrees(feature_fraction=0.8)
+DML_TREES = BoostedTrees()
+
+
+def in_blocks(customers: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``block`` and ``blocks``: each campaign's customers dealt by a hash of their key, about ``rows`` to a block."""
+    blocks = customers.groupBy("campaign_id").agg(F.ceil(F.count("*") / rows).alias("blocks"))
+    dealt = customers.join(F.broadcast(blocks), "campaign_id")  # one row per campaign
+    return dealt.withColumn("block", F.pmod(F.xxhash64("customer_rk"), "blocks"))

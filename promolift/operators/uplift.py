@@ -3,64 +3,88 @@
 The X-learner (Kuenzel et al., 2019) fits outcome models per arm, imputes each
 customer's individual effect with the other arm's model, fits effect models to
 those imputations (weighted by inverse propensity), and blends the two effect
-predictions by the propensity score.
+predictions by the propensity score. All models are fitted block by block.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolift.functions.hashing import poisson1_weight, uniform
-from promolift.operators.diagnostics import TRIM_LOWER, TRIM_UPPER, clipped_score, ipw_weight
+from promolift.operators.cohort import CATEGORY_COLUMNS
+from promolift.operators.diagnostics import TRIM_LOWER, TRIM_UPPER, clipped_score
+from promolift.operators.features import NUMERIC_FEATURES
 from promolift.operators.learners import (
+    BLOCK,
     PROPENSITY_TREES,
     XLEARNER_TREES,
     BoostedTrees,
-    positive_probability,
-    run_concurrently,
+    Customers,
+    Encoding,
+    Forest,
+    Learner,
+    Predict,
 )
 from promolift.sinks.tables import cut_lineage
 
 SCORE = "propensity_score"
+#: Replicates that one task refits on a block.
+REPLICATES_PER_TASK = 13
+
+
+def _fields(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def _arranged(rows: pd.DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> tuple[pd.DataFrame, Customers]:
+    """Rows in a fixed order, so that fits repeat however Spark dealt them, and their features."""
+    rows = rows.sort_values("customer_rk", ignore_index=True)
+    return rows, Encoding.of(rows, numbers, categories)(rows)
 
 
 # ---------------------------------------------------------------- propensity
 
 
-@dataclass
-class PropensityModel:
-    model: GBTClassificationModel
-    feature_names: list[str]
-
-    def score(self, df: DataFrame) -> DataFrame:
-        out = self.model.transform(df).withColumn(SCORE, positive_probability())
-        return out.drop("rawPrediction", "probability", "prediction")
-
-    def importances(self) -> list[tuple[str, float]]:
-        """(feature, importance) sorted by importance descending, then name."""
-        vec = self.model.featureImportances.toArray()
-        pairs = [(name, float(v)) for name, v in zip(self.feature_names, vec)]
-        return sorted(pairs, key=lambda p: (-p[1], p[0]))
-
-
-def fit_propensity(
-    df: DataFrame, feature_names: list[str], n_treated: int, n_control: int, learner: BoostedTrees = PROPENSITY_TREES
-) -> PropensityModel:
-    """Boosted classifier of T; treated rows weighted n_control / n_treated (1 if no treated)."""
-    pos_weight = (n_control / n_treated) if n_treated > 0 else 1.0
-    train = df.withColumns(
-        {
-            "_t": F.col("T").cast("double"),
-            "_w": F.when(F.col("T") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)),
-        }
-    )
-    model = learner.classifier("_t", "_w").fit(train)
-    return PropensityModel(model, feature_names)
+def _fit_propensity(customers: Customers, treated: np.ndarray, learner: BoostedTrees) -> Forest:
+    """Classifier of the treated, who weigh as much as all others together."""
+    n = int(treated.sum())
+    return learner(customers, treated.astype(float), np.where(treated, (len(treated) - n) / n if n else 1.0, 1.0))
+
+
+def propensity_scored(
+    df: DataFrame,
+    learner: BoostedTrees = PROPENSITY_TREES,
+    numbers: Sequence[str] = NUMERIC_FEATURES,
+    categories: Sequence[str] = CATEGORY_COLUMNS,
+) -> DataFrame:
+    """Add each customer's in-sample ``propensity_score``."""
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, customers = _arranged(rows, numbers, categories)
+        return rows.assign(**{SCORE: _fit_propensity(customers, rows["T"].to_numpy() == 1, learner)(customers)})
+
+    unscored = df.drop(SCORE)
+    return unscored.groupBy(*BLOCK).applyInPandas(fit, f"{_fields(unscored)}, {SCORE} double")
+
+
+def propensity_gains(df: DataFrame, learner: BoostedTrees = PROPENSITY_TREES) -> DataFrame:
+    """How much each feature helped the propensity models: ``importance`` sums to 1 per campaign, unless nothing helped."""
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, customers = _arranged(rows, NUMERIC_FEATURES, CATEGORY_COLUMNS)
+        gains = _fit_propensity(customers, rows["T"].to_numpy() == 1, learner).gains
+        return pd.DataFrame({"campaign_id": rows["campaign_id"].iloc[0], "feature": [*gains], "gain": [*gains.values()]})
+
+    gains = df.groupBy(*BLOCK).applyInPandas(fit, "campaign_id bigint, feature string, gain double")
+    summed = gains.groupBy("campaign_id", "feature").agg(F.sum("gain").alias("gain"))
+    total = F.sum("gain").over(Window.partitionBy("campaign_id"))  # one row per feature
+    return summed.select("campaign_id", "feature", F.coalesce(F.try_divide("gain", total), F.lit(0.0)).alias("importance"))
 
 
 # ---------------------------------------------------------------- blending and totals
@@ -116,161 +140,131 @@ def top_uplift(scored: DataFrame, k: int = 20, extra: tuple[str, ...] = ("T", "y
 # ---------------------------------------------------------------- X-learner
 
 
-@dataclass
-class XLearnerModel:
-    mu0: GBTRegressionModel
-    mu1: GBTRegressionModel
-    tau0: GBTRegressionModel
-    tau1: GBTRegressionModel
-
-    def predict(self, df: DataFrame, use_scores: bool = True) -> DataFrame:
-        """Adds ``tau_0_pred``, ``tau_1_pred`` and the blended ``uplift``."""
-        out = self.tau1.transform(self.tau0.transform(df))
-        return blend_uplift(out, use_scores)
-
-
-def _imputed(df: DataFrame, mu0: GBTRegressionModel, mu1: GBTRegressionModel, score_col: str | None) -> DataFrame:
-    with_mu = mu1.transform(mu0.transform(df))
-    d = F.when(F.col("T") == 1, F.col("y") - F.col("_mu0")).otherwise(F.col("_mu1") - F.col("y"))
-    w = ipw_weight("T", score_col) if score_col and score_col in df.columns else F.lit(1.0)
-    return with_mu.withColumns({"_d": d, "_w": w}).drop("_mu0", "_mu1")
-
-
-def fit_xlearner(df: DataFrame, learner: BoostedTrees = XLEARNER_TREES, score_col: str | None = SCORE) -> XLearnerModel:
-    """Fit the four X-learner models on ``df`` (needs ``features``, ``T``, ``y``)."""
-    train = df.withColumn("_y", F.col("y").cast("double"))
-    controls = train.where(F.col("T") == 0)
-    treated = train.where(F.col("T") == 1)
-    mu0, mu1 = run_concurrently(
-        [
-            lambda: learner.regressor("_y", prediction="_mu0").fit(controls),
-            lambda: learner.regressor("_y", prediction="_mu1").fit(treated),
-        ]
-    )
-    imputed = _imputed(train, mu0, mu1, score_col)
-    tau0, tau1 = run_concurrently(
-        [
-            lambda: learner.regressor("_d", "_w", prediction="tau_0_pred").fit(imputed.where(F.col("T") == 0)),
-            lambda: learner.regressor("_d", "_w", prediction="tau_1_pred").fit(imputed.where(F.col("T") == 1)),
-        ]
-    )
-    return XLearnerModel(mu0, mu1, tau0, tau1)
-
-
-# ---------------------------------------------------------------- bootstrap
-
-
-def cell_column(df: DataFrame, bins: int = 5) -> DataFrame:
-    """A coarse covariate cell per customer: pre-revenue quintile within the campaign x order-count band."""
-    edges = df.groupBy("campaign_id").agg(
-        F.percentile_approx("revenue_pre", [i / bins for i in range(1, bins)], 10000).alias("_edges")
-    )
-    joined = df.join(F.broadcast(edges), "campaign_id")
-    rank = F.aggregate(
-        F.col("_edges"), F.lit(0), lambda acc, e: acc + F.when(F.col("revenue_pre") > e, 1).otherwise(0)
-    )
-    band = F.when(F.col("orders_cnt") <= 1, F.lit("1")).when(F.col("orders_cnt") <= 3, F.lit("2-3")).otherwise(F.lit("4+"))
-    return joined.withColumn("_cell", F.concat_ws("|", rank.cast("string"), band)).drop("_edges")
+def _xlearner(customers: Customers, treated: np.ndarray, y: np.ndarray, score: np.ndarray, learner: Learner) -> tuple[Predict, Predict]:
+    """The two effect models."""
+    t, c = np.flatnonzero(treated), np.flatnonzero(~treated)
+    of_treated, of_control = customers[t], customers[c]
+    control_outcome = learner(of_control, y[c], np.ones(len(c)))
+    treated_outcome = learner(of_treated, y[t], np.ones(len(t)))
+    chance = np.clip(score, TRIM_LOWER, TRIM_UPPER)
+    tau0 = learner(of_control, treated_outcome(of_control) - y[c], 1 / (1 - chance[c]))
+    tau1 = learner(of_treated, y[t] - control_outcome(of_treated), 1 / chance[t])
+    return tau0, tau1
 
 
-SHRINK_ROWS = 20.0
+def xlearner_scored(
+    df: DataFrame,
+    learner: Learner = XLEARNER_TREES,
+    numbers: Sequence[str] = NUMERIC_FEATURES,
+    categories: Sequence[str] = CATEGORY_COLUMNS,
+) -> DataFrame:
+    """Add ``tau_0_pred``, ``tau_1_pred`` and the blended ``uplift`` to scored customers."""
 
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, customers = _arranged(rows, numbers, categories)
+        tau0, tau1 = _xlearner(customers, rows["T"].to_numpy() == 1, rows["y"].to_numpy(float), rows[SCORE].to_numpy(float), learner)
+        return rows.assign(tau_0_pred=tau0(customers), tau_1_pred=tau1(customers))
 
-def _cell_means(rows: DataFrame, value: str, weight: Column, keys: list[str]) -> DataFrame:
-    """Weighted mean of ``value`` per (keys, cell), shrunk toward the (keys) mean by SHRINK_ROWS rows."""
-    by_cell = rows.groupBy(*keys, "_cell").agg(
-        F.sum(weight * F.col(value)).alias("_swy"), F.sum(weight).alias("_sw")
-    )
-    overall = by_cell.groupBy(*keys).agg((F.sum("_swy") / F.sum("_sw")).alias("_m"))
-    return by_cell.join(overall, keys).select(
-        *keys, "_cell",
-        ((F.col("_swy") + F.lit(SHRINK_ROWS) * F.col("_m")) / (F.col("_sw") + F.lit(SHRINK_ROWS))).alias("_pred"),
-        F.col("_m").alias("_arm_mean"),
-    )
+    return blend_uplift(df.groupBy(*BLOCK).applyInPandas(fit, f"{_fields(df)}, tau_0_pred double, tau_1_pred double"))
 
 
 def bootstrap_revenue_lift(
-    scored: DataFrame, n_bootstrap: int = 100, seed: int = 42, ci_level: float = 0.95, use_scores: bool = True
+    scored: DataFrame,
+    n_bootstrap: int = 100,
+    seed: int = 42,
+    ci_level: float = 0.95,
+    learner: Learner = XLEARNER_TREES,
+    numbers: Sequence[str] = NUMERIC_FEATURES,
+    categories: Sequence[str] = CATEGORY_COLUMNS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Replicate totals of treated uplift from refitted X-learners, and their percentile interval.
-
-    Every replicate is a Poisson(1)-weighted resample of the customers (the
-    weight of a customer in a replicate is a hash of seed, replicate and key, so
-    reruns and repartitioning repeat it). All replicates are refitted at once:
-    the base learner is a shrunken weighted mean per covariate cell, so each
-    X-learner stage for all replicates is one grouped aggregation keyed by
-    (campaign, replicate, arm, cell). Totals are rescaled by n / sum of weights.
-    Returns ``(interval, replicates)``.
+    """Totals of treated uplift from refitted X-learners, and their percentile interval.
+
+    Each replicate draws as many customers as a block has, with replacement,
+    refits the same X-learner as the estimate, and sums the uplift of the treated
+    it drew. Draws depend on seed, campaign, block and replicate, so reruns and
+    repartitioning repeat them. Returns ``(interval, replicates)``; replicates
+    count from 1.
     """
-    # One row per customer: checkpointed so every replicate pass starts from written files.
-    base = cut_lineage(cell_column(scored).select("campaign_id", "customer_rk", "T", "y", SCORE, "_cell"))
-    reps = F.explode(F.sequence(F.lit(0), F.lit(n_bootstrap - 1))).alias("replicate")
-    drawn = base.select("*", reps)
-    key = F.concat_ws(":", F.col("replicate").cast("string"), F.col("customer_rk"))
-    drawn = drawn.withColumn("_bw", poisson1_weight(uniform(seed, "crm_bootstrap", key)).cast("double")).where(
-        F.col("_bw") > 0
-    )
-    keys = ["campaign_id", "replicate", "T"]
-    mu = _cell_means(drawn, "y", F.col("_bw"), keys)
-    mu0 = mu.where(F.col("T") == 0).select("campaign_id", "replicate", "_cell", F.col("_pred").alias("_mu0"), F.col("_arm_mean").alias("_m0"))
-    mu1 = mu.where(F.col("T") == 1).select("campaign_id", "replicate", "_cell", F.col("_pred").alias("_mu1"), F.col("_arm_mean").alias("_m1"))
-    arm0 = mu0.select("campaign_id", "replicate", "_m0").distinct()
-    arm1 = mu1.select("campaign_id", "replicate", "_m1").distinct()
-    # Model tables hold (replicates x cells) rows, a size fixed by the parameters: broadcast them.
-    stage = (
-        drawn.join(F.broadcast(mu0.drop("_m0")), ["campaign_id", "replicate", "_cell"], "left")
-        .join(F.broadcast(mu1.drop("_m1")), ["campaign_id", "replicate", "_cell"], "left")
-        .join(F.broadcast(arm0), ["campaign_id", "replicate"], "left")
-        .join(F.broadcast(arm1), ["campaign_id", "replicate"], "left")
-    )
-    mu0_x = F.coalesce("_mu0", "_m0")
-    mu1_x = F.coalesce("_mu1", "_m1")
-    stage = stage.withColumns(
-        {
-            "_d": F.when(F.col("T") == 1, F.col("y") - mu0_x).otherwise(mu1_x - F.col("y")),
-            "_iw": ipw_weight("T", SCORE) if use_scores else F.lit(1.0),
-        }
-    )
-    tau = _cell_means(stage, "_d", F.col("_bw") * F.col("_iw"), keys)
-    tau0 = tau.where(F.col("T") == 0).select("campaign_id", "replicate", "_cell", F.col("_pred").alias("_t0"), F.col("_arm_mean").alias("_a0"))
-    tau1 = tau.where(F.col("T") == 1).select("campaign_id", "replicate", "_cell", F.col("_pred").alias("_t1"), F.col("_arm_mean").alias("_a1"))
-    a0 = tau0.select("campaign_id", "replicate", "_a0").distinct()
-    a1 = tau1.select("campaign_id", "replicate", "_a1").distinct()
-    treated = (
-        stage.where(F.col("T") == 1)
-        .join(F.broadcast(tau0.drop("_a0")), ["campaign_id", "replicate", "_cell"], "left")
-        .join(F.broadcast(tau1.drop("_a1")), ["campaign_id", "replicate", "_cell"], "left")
-        .join(F.broadcast(a0), ["campaign_id", "replicate"], "left")
-        .join(F.broadcast(a1), ["campaign_id", "replicate"], "left")
-    )
-    g = clipped_score(SCORE) if use_scores else F.lit(0.5)
-    uplift = g * F.coalesce("_t0", "_a0") + (F.lit(1.0) - g) * F.coalesce("_t1", "_a1")
-    sums = treated.groupBy("campaign_id", "replicate").agg(F.sum(F.col("_bw") * uplift).alias("_raw"))
-    weights = drawn.groupBy("campaign_id", "replicate").agg(F.sum("_bw").alias("_sw"))
-    sizes = base.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_n"))
-    replicates = sums.join(weights, ["campaign_id", "replicate"]).join(F.broadcast(sizes), "campaign_id").select(
-        "campaign_id", "replicate", (F.col("_raw") * F.col("_n") / F.col("_sw")).alias("total")
-    )
-    lo_q = (1.0 - ci_level) / 2.0
-    interval = replicates.groupBy("campaign_id").agg(F.percentile("total", [lo_q, 1.0 - lo_q]).alias("_p")).select(
+
+    def refit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        campaign, block, part = map(int, key)
+        rows, customers = _arranged(rows, numbers, categories)
+        treated, y, score = rows["T"].to_numpy() == 1, rows["y"].to_numpy(float), rows[SCORE].to_numpy(float)
+        chance, totals = np.clip(score, TRIM_LOWER, TRIM_UPPER), {}
+        for replicate in range(1 + part, n_bootstrap + 1, parts):
+            drawn = np.sort(np.random.default_rng([seed, campaign, block, replicate]).integers(0, len(rows), len(rows)))
+            tau0, tau1 = _xlearner(customers[drawn], treated[drawn], y[drawn], score[drawn], learner)
+            who = drawn[treated[drawn]]
+            totals[replicate] = float((chance[who] * tau0(customers[who]) + (1 - chance[who]) * tau1(customers[who])).sum())
+        return pd.DataFrame({"campaign_id": campaign, "replicate": [*totals], "total": [*totals.values()]})
+
+    parts = -(-n_bootstrap // REPLICATES_PER_TASK)
+    base = scored.select(*BLOCK, "customer_rk", "T", "y", SCORE, *numbers, *categories)
+    dealt = base.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    refitted = dealt.groupBy(*BLOCK, "part").applyInPandas(refit, "campaign_id bigint, replicate int, total double")
+    replicates = cut_lineage(refitted.groupBy("campaign_id", "replicate").agg(F.sum("total").alias("total")))
+    low = (1.0 - ci_level) / 2.0
+    interval = replicates.groupBy("campaign_id").agg(F.percentile("total", [low, 1.0 - low]).alias("bounds")).select(
         "campaign_id",
-        F.col("_p")[0].cast("double").alias("ci_lower"),
-        F.col("_p")[1].cast("double").alias("ci_upper"),
+        F.col("bounds")[0].cast("double").alias("ci_lower"),
+        F.col("bounds")[1].cast("double").alias("ci_upper"),
         F.lit(n_bootstrap).cast("int").alias("n_bootstrap"),
     )
     return interval, replicates
 
 
-__all__ = [
-    "TRIM_LOWER",
-    "TRIM_UPPER",
-    "PropensityModel",
-    "XLearnerModel",
-    "blend_uplift",
-    "bootstrap_revenue_lift",
-    "fit_propensity",
-    "fit_xlearner",
-    "top_uplift",
-    "treated_uplift_total",
-    "uplift_by_segment",
-]
+# ---------------------------------------------------------------- saved models
+
+
+def fit_models(df: DataFrame, propensity: BoostedTrees = PROPENSITY_TREES, effects: BoostedTrees = XLEARNER_TREES) -> DataFrame:
+    """The models of every block as JSON: encodings, propensity model, and both effect models, fitted on the trimmed customers.
+
+    Where trimming leaves a block without one of its arms, all its customers are used.
+    """
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, customers = _arranged(rows, NUMERIC_FEATURES, CATEGORY_COLUMNS)
+        treated = rows["T"].to_numpy() == 1
+        chance = _fit_propensity(customers, treated, propensity)
+        score = chance(customers)
+        kept = np.flatnonzero((score >= TRIM_LOWER) & (score <= TRIM_UPPER))
+        if treated[kept].all() or not treated[kept].any():
+            kept = np.arange(len(rows))
+        # The effect models see the kept customers in bins of their own, as when they are fitted alone.
+        kept_rows = rows.iloc[kept].reset_index(drop=True)
+        inner = Encoding.of(kept_rows, NUMERIC_FEATURES, CATEGORY_COLUMNS)
+        tau0, tau1 = _xlearner(inner(kept_rows), treated[kept], rows["y"].to_numpy(float)[kept], score[kept], effects)
+        model = {"all": asdict(customers.encoding), "kept": asdict(inner), "propensity": asdict(chance), "tau0": asdict(tau0), "tau1": asdict(tau1)}
+        return rows[["campaign_id", "block", "blocks"]].head(1).assign(model=json.dumps(model))
+
+    return df.groupBy(*BLOCK).applyInPandas(fit, "campaign_id bigint, block bigint, blocks bigint, model string")
+
+
+def score_with_models(customers: DataFrame, models: DataFrame, rows_per_task: int) -> DataFrame:
+    """Score customers with saved models, without fitting again.
+
+    A customer goes to the model of the block that its key falls into. ``customers``
+    need ``campaign_id``, ``customer_rk`` and the features; a level that a model does
+    not know counts as none.
+    """
+    blocks = F.broadcast(models.groupBy("campaign_id").agg(F.max("blocks").alias("blocks")))
+    sizes = customers.groupBy("campaign_id").agg(F.count("*").alias("n")).join(blocks, "campaign_id")
+    split = F.broadcast(sizes.select("campaign_id", "blocks", F.ceil(F.col("n") / F.col("blocks") / rows_per_task).alias("parts")))
+    keys = [*BLOCK, "part"]
+    placed = customers.join(split, "campaign_id").withColumns({
+        "block": F.pmod(F.xxhash64("customer_rk"), "blocks"), "part": F.pmod(F.xxhash64(F.lit("part"), "customer_rk"), "parts"),
+    }).drop("blocks", "parts")
+    each = models.drop("blocks").join(split, "campaign_id").select(*BLOCK, "model", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+
+    def score(rows: pd.DataFrame, saved: pd.DataFrame) -> pd.DataFrame:
+        if not len(saved) or not len(rows):
+            return rows.head(0).assign(**{c: pd.Series(dtype=float) for c in (SCORE, "tau_0_pred", "tau_1_pred")})
+        model = json.loads(saved["model"].iloc[0])
+        everyone, kept = (Encoding(**model[e])(rows) for e in ("all", "kept"))
+        return rows.assign(**{
+            SCORE: Forest(**model["propensity"])(everyone), "tau_0_pred": Forest(**model["tau0"])(kept), "tau_1_pred": Forest(**model["tau1"])(kept),
+        })
+
+    fields = f"{_fields(placed)}, {SCORE} double, tau_0_pred double, tau_1_pred double"
+    scored = placed.groupBy(*keys).cogroup(each.groupBy(*keys)).applyInPandas(score, fields)
+    return blend_uplift(scored).drop("block", "part")

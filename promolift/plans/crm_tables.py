@@ -28,7 +28,7 @@ from promolift.operators.cohort import (
 )
 from promolift.operators.diagnostics import group_balance_table, treatment_summary_table
 from promolift.operators.history import home_city_counts
-from promolift.sinks.tables import write_table
+from promolift.sinks.tables import cut_lineage, write_table
 from promolift.sources.customers import customers_for_keys, latest_segments, resolve_customer_ids
 from promolift.sources.tables import (
     DEFAULT_LOAD_END,
@@ -148,7 +148,17 @@ def cohort_for_campaign(
     fill_defaults: bool = True,
 ) -> DataFrame:
     """The cohort of one CRM campaign, as a lazy DataFrame."""
-    campaign = load_campaign(spark, tables_dir, campaign_id)
+    return cohort_of(spark, tables_dir, load_campaign(spark, tables_dir, campaign_id), orders_with_city, fill_defaults)
+
+
+def cohort_of(
+    spark: SparkSession,
+    tables_dir: str,
+    campaign: Campaign,
+    orders_with_city: DataFrame | None = None,
+    fill_defaults: bool = True,
+) -> DataFrame:
+    """The cohort for the given campaign parameters, which need not be in ``promo_campaigns``."""
     params = single_campaign_params(spark, campaign)
     orders = orders_with_city if orders_with_city is not None else load_orders_with_city(spark, tables_dir)
     orders = orders.where(F.col("created_dttm") <= ts_lit(campaign.window_end))
@@ -166,11 +176,9 @@ def promo_cohort_build(
     back, so every later model fit starts from the written files. The job fails
     if the cohort is empty or lacks a treatment arm.
     """
-    cohort = write_table(
-        cohort_for_campaign(spark, tables_dir, campaign_id), "cohort", partition_by=["campaign_id"]
-    )
+    cohort = cut_lineage(cohort_for_campaign(spark, tables_dir, campaign_id))
     require_two_arms(cohort, campaign_id)
-    return cohort
+    return write_table(cohort, "cohort", partition_by=["campaign_id"])
 
 
 def cohort_profile_table(
@@ -243,6 +251,12 @@ def _all_crm_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crm_params_from_campaigns(read_campaigns(spark, tables_dir))
 
 
+def cohorts_for_campaigns(spark: SparkSession, tables_dir: str, campaign_ids: list[int]) -> DataFrame:
+    """Cohorts of several CRM campaigns in one pass, whether they can be measured or not."""
+    params = _all_crm_params(spark, tables_dir).where(F.col("campaign_id").isin(campaign_ids))
+    return _cohort(spark, tables_dir, _all_stats(spark, tables_dir, params), params, fill_defaults=True)
+
+
 def all_crm_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohorts of every CRM campaign in one job, written as one table partitioned by campaign.
 

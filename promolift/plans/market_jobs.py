@@ -23,6 +23,7 @@ from promolift.operators.timeseries import (
     residual_bootstrap,
     ridge_fit,
 )
+from promolift.sinks.tables import cut_lineage
 from promolift.sources.revenue import city_daily_revenue, daily_revenue
 from promolift.sources.tables import read_campaigns, read_table
 
@@ -41,11 +42,12 @@ def cyclical_date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_cyclical_time_features(daily_revenue(spark, tables_dir), "date")
 
 
-def _global_specs(spark: SparkSession, tables_dir: str, campaign_id: int | None) -> DataFrame:
-    specs = global_specs(read_campaigns(spark, tables_dir))
-    if campaign_id is not None:
-        specs = specs.where(F.col("campaign_id") == F.lit(campaign_id))
-    return specs
+def _only(specs: DataFrame, campaign_ids: list[int] | None) -> DataFrame:
+    return specs if campaign_ids is None else specs.where(F.col("campaign_id").isin(campaign_ids))
+
+
+def _global_specs(spark: SparkSession, tables_dir: str, *campaign_ids: int) -> DataFrame:
+    return _only(global_specs(read_campaigns(spark, tables_dir)), list(campaign_ids))
 
 
 def global_baseline_forecast(
@@ -73,39 +75,50 @@ def global_incrementality(
     spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_GLOBAL_CAMPAIGN
 ) -> DataFrame:
     """Extra revenue of a service-wide campaign: actual minus the pre-period forecast."""
-    return global_estimates(daily_revenue(spark, tables_dir), _global_specs(spark, tables_dir, campaign_id))
+    return global_estimates_for(spark, tables_dir, [campaign_id])
+
+
+def global_estimates_for(spark: SparkSession, tables_dir: str, campaign_ids: list[int] | None = None) -> DataFrame:
+    """Some or all GLOBAL campaigns against their forecast baselines; the orders are read once."""
+    specs = _only(global_specs(read_campaigns(spark, tables_dir)), campaign_ids)
+    return global_estimates(cut_lineage(daily_revenue(spark, tables_dir)), specs)
 
 
 def all_global_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every GLOBAL campaign against its forecast baseline, over one daily series."""
-    return global_estimates(daily_revenue(spark, tables_dir), _global_specs(spark, tables_dir, None))
+    return global_estimates_for(spark, tables_dir)
 
 
-def _geo_inputs(spark: SparkSession, tables_dir: str, campaign_id: int | None):
-    specs = geo_specs(read_campaigns(spark, tables_dir))
-    if campaign_id is not None:
-        specs = specs.where(F.col("campaign_id") == F.lit(campaign_id))
+def _panel(spark: SparkSession, tables_dir: str, specs: DataFrame) -> DataFrame:
     roles = city_roles(read_table(spark, tables_dir, "campaign_cities"))
-    panel = panel_design(city_daily_revenue(spark, tables_dir), specs, roles)
-    return specs, panel
+    return panel_design(city_daily_revenue(spark, tables_dir), specs, roles)
+
+
+def geo_panel(spark: SparkSession, tables_dir: str, campaign_ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Specifications of some or all GEO campaigns and their city-day panels, computed once."""
+    specs = _only(geo_specs(read_campaigns(spark, tables_dir)), campaign_ids)
+    return specs, cut_lineage(_panel(spark, tables_dir, specs))
+
+
+def geo_estimates_for(spark: SparkSession, tables_dir: str, campaign_ids: list[int] | None = None) -> DataFrame:
+    """Some or all GEO campaigns by difference-in-differences."""
+    specs, panel = geo_panel(spark, tables_dir, campaign_ids)
+    return did_results(panel, specs)
 
 
 def geo_panel_design(spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_GEO_CAMPAIGN) -> DataFrame:
     """City-day panel of a regional campaign labelled with treated, post and did."""
-    _, panel = _geo_inputs(spark, tables_dir, campaign_id)
-    return panel
+    return _panel(spark, tables_dir, _only(geo_specs(read_campaigns(spark, tables_dir)), [campaign_id]))
 
 
 def geo_incrementality(spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_GEO_CAMPAIGN) -> DataFrame:
     """Extra revenue of a regional campaign by two-way fixed-effects DiD with HC3 errors."""
-    specs, panel = _geo_inputs(spark, tables_dir, campaign_id)
-    return did_results(panel, specs)
+    return geo_estimates_for(spark, tables_dir, [campaign_id])
 
 
 def all_geo_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every GEO campaign by DiD over one city-day revenue table, with its significance label."""
-    specs, panel = _geo_inputs(spark, tables_dir, None)
-    est = did_results(panel, specs)
+    est = geo_estimates_for(spark, tables_dir)
     return est.select(
         "campaign_id", "method", "revenue_lift", "ci_lower", "ci_upper", "did_coefficient", "did_std_error",
         "n_treated_post_observations", "model_r_squared", "p_value",
@@ -116,6 +129,5 @@ def all_geo_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def effect_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each regional campaign's 95% interval labelled positive, negative or not significant."""
-    specs, panel = _geo_inputs(spark, tables_dir, None)
-    est = did_results(panel, specs)
+    est = geo_estimates_for(spark, tables_dir)
     return est.select("campaign_id", "ci_lower", "ci_upper", significance("ci_lower", "ci_upper").alias("significance"))

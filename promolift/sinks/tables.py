@@ -10,6 +10,7 @@ job ever deletes or overwrites files it did not create in the same run.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -45,19 +46,29 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{LIBRARY_FOLDER}/{name}/run={stamp}-{uuid.uuid4().hex[:12]}"
 
 
+_freeing = threading.Lock()
+#: Writes under way, and the setting before the first of them.
+_writes: list[str] = []
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Drop a query's shuffle files as soon as its result is written, not when the driver collects garbage.
 
     The written result replaces them. Should a query run again all the same,
-    Spark makes its shuffle files anew.
+    Spark makes its shuffle files anew. Writes from several threads share the
+    setting; the last one puts it back.
     """
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    with _freeing:
+        _writes.append(_writes[0] if _writes else spark.conf.get(FREE_SHUFFLES, "false"))
+        spark.conf.set(FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        with _freeing:
+            before = _writes.pop()
+            if not _writes:
+                spark.conf.set(FREE_SHUFFLES, before)
 
 
 def write_table(

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from promolift.plans import crm_features
+from promolift.plans import campaigns, crm_models, crm_tables
 from promolift.plans.crm_models import run_crm
 
 
@@ -35,3 +38,62 @@ def test_full_run_laws(spark, sf001):
     assert auc > 0.5
     assert run.balance.count() == 4 and run.overlap.count() == 1
     assert run.replicates.count() == 100
+    # The replicates on their own, and the interval that follows from them.
+    totals = sorted(r["revenue_lift"] for r in crm_models.crm_bootstrap_replicates(spark, sf001).collect())
+    assert np.quantile(totals, [0.025, 0.975]) == pytest.approx([s["ci_lower"], s["ci_upper"]], rel=1e-9)
+    # Segments add up to the whole.
+    segments = crm_models.crm_segment_lift(spark, sf001).agg(F.sum("revenue_lift"), F.sum("total_cnt")).collect()[0]
+    assert segments[0] == pytest.approx(s["revenue_lift"]) and segments[1] == kept
+
+
+def test_learners_are_compared_on_the_same_customers(spark, sf0001):
+    def overall(customers, target, weight):
+        mean = np.average(target, weights=weight) if len(target) else 0.0
+        return lambda others: np.full(len(others), mean)
+
+    rows = crm_models.crm_learner_comparison(
+        spark, sf0001, n_bootstrap=5, learners={"overall": overall, "boosted": crm_models.XLEARNER_TREES}
+    ).collect()
+    assert {r["learner"] for r in rows} == {"overall", "boosted"}
+    assert len({r["n_treated"] for r in rows}) == 1 and all(r["ci_lower"] <= r["ci_upper"] for r in rows)
+    # So few customers allow no split: boosted trees are means as well.
+    assert rows[0]["revenue_lift"] == pytest.approx(rows[1]["revenue_lift"])
+
+
+def test_targets_are_scored_without_fitting_again(spark, sf001):
+    targets = crm_models.next_campaign_targets(spark, sf001).collect()
+    assert len({r["customer_rk"] for r in targets}) == len(targets) > 0
+    for r in targets:
+        assert r["revenue_pre"] > 0 and 0 <= r["propensity_score"] <= 1
+        low, high = sorted((r["tau_0_pred"], r["tau_1_pred"]))
+        assert low - 1e-9 <= r["uplift"] <= high + 1e-9
+    # At the measured campaign's own start, its own customers get the scores that fitting gave them.
+    start = crm_models.load_campaign(spark, sf001, 2507).promo_start
+    again = {r["customer_rk"]: r["uplift"] for r in crm_models.next_campaign_targets(spark, sf001, cutoff=start).collect()}
+    fitted = {r["customer_rk"]: r["uplift"] for r in crm_models.xlearner_uplift(spark, sf001).collect()}
+    assert fitted and all(again[k] == pytest.approx(v) for k, v in fitted.items())
+
+
+def test_every_campaign_gets_a_row(spark, sf001):
+    rows = {r["campaign_id"]: r for r in campaigns.campaign_estimate_dispatch(spark, sf001).collect()}
+    asked = {c.campaign_id: c.mechanic for c in crm_models.load_campaigns(spark, sf001)}
+    assert {c: r["mechanic"] for c, r in rows.items()} == asked
+    report = {r["campaign_id"]: r for r in crm_models.crm_diagnostics_report(spark, sf001).collect()}
+    for campaign_id, mechanic in asked.items():
+        row = rows[campaign_id]
+        if mechanic == "CRM":
+            assert row["status"] == report[campaign_id]["status"]
+            assert report[campaign_id]["treated_kept"] <= report[campaign_id]["n_treated"]
+        if row["status"] == "SUCCESS":
+            assert row["ci_lower"] <= row["ci_upper"] and row["error"] is None
+        else:
+            assert row["revenue_lift"] is None and row["error"]
+
+
+def test_cohort_without_an_arm_fails_with_its_reason(spark, sf001):
+    """Made-up order table: nobody used the code."""
+    orders = crm_tables.load_orders_with_city(spark, sf001).withColumn("promo_code", F.lit(None).cast("string"))
+    summary = run_crm(spark, sf001, 2507, orders_with_city=orders).summary.collect()[0]
+    assert summary["status"] == "FAILED" and summary["n_treated"] == 0 < summary["n_control"]
+    assert summary["revenue_lift"] is None
+    assert crm_models.why_not(0, 5) == "the cohort has no treated customers"

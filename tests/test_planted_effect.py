@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from promolift.functions.hashing import uniform
 from promolift.operators.dml import cross_fit_residuals, final_stage
-from promolift.operators.learners import BoostedTrees, assemble
-from promolift.operators.uplift import bootstrap_revenue_lift, fit_xlearner, treated_uplift_total
+from promolift.operators.learners import BoostedTrees, cell_mean, in_blocks, linear
+from promolift.operators.uplift import bootstrap_revenue_lift, propensity_scored, treated_uplift_total, xlearner_scored
 
-FAST = BoostedTrees(n_trees=30, learning_rate=0.2, max_depth=3, min_rows_per_leaf=20)
+FAST = BoostedTrees(n_trees=30, learning_rate=0.2, max_leaves=8, min_rows_per_leaf=20)
+INPUTS = {"numbers": ["x1", "x2"], "categories": []}
 TAU = 50.0
 
 
@@ -35,7 +37,7 @@ def planted(spark):
             "orders_cnt": (F.col("x2") * 6).cast("bigint"),
         }
     )
-    return assemble(df, ["x1", "x2"]).cache()
+    return in_blocks(df).cache()
 
 
 def test_raw_difference_is_biased(planted):
@@ -44,22 +46,60 @@ def test_raw_difference_is_biased(planted):
 
 
 def test_xlearner_recovers_effect(planted):
-    model = fit_xlearner(planted, FAST)
-    total = treated_uplift_total(model.predict(planted)).collect()[0]
+    total = treated_uplift_total(xlearner_scored(planted, FAST, **INPUTS)).collect()[0]
     assert total["revenue_lift_avg"] == pytest.approx(TAU, abs=8)
 
 
+def test_blocks_measure_the_same_effect(planted):
+    dealt = in_blocks(planted.drop("block", "blocks"), rows=1000)
+    assert dealt.select("block").distinct().count() == 4
+    total = treated_uplift_total(xlearner_scored(dealt, FAST, **INPUTS)).collect()[0]
+    assert total["n_treated"] == planted.where("T = 1").count()
+    assert total["revenue_lift_avg"] == pytest.approx(TAU, abs=8)
+
+
+def nearest_ten():
+    """A learner as a user may write it in a notebook: the mean of the ten customers nearest in x1."""
+
+    def learner(customers, target, weight):
+        order = np.argsort(customers.numbers[:, 0])
+
+        def predict(others) -> np.ndarray:
+            at = np.searchsorted(customers.numbers[order, 0], others.numbers[:, 0])
+            around = np.clip(at[:, None] + np.arange(-5, 5), 0, len(order) - 1)
+            return target[order][around].mean(axis=1)
+
+        return predict
+
+    return learner
+
+
+@pytest.mark.parametrize("learner", [linear, cell_mean, nearest_ten()])
+def test_other_learners_recover_effect(planted, learner):
+    total = treated_uplift_total(xlearner_scored(planted, learner, **INPUTS)).collect()[0]
+    assert total["revenue_lift_avg"] == pytest.approx(TAU, abs=8)
+
+
+def test_propensity_ranks_and_repeats(planted):
+    scored = propensity_scored(planted, BoostedTrees(n_trees=30, min_rows_per_leaf=100, classify=True), **INPUTS)
+    again = propensity_scored(planted.repartition(5), BoostedTrees(n_trees=30, min_rows_per_leaf=100, classify=True), **INPUTS)
+    found = {r["customer_rk"]: (r["x1"], r["propensity_score"]) for r in scored.collect()}
+    assert found == {r["customer_rk"]: (r["x1"], r["propensity_score"]) for r in again.collect()}
+    x1, score = np.array(list(found.values())).T
+    assert np.corrcoef(x1, score)[0, 1] > 0.9 and 0 <= score.min() and score.max() <= 1
+
+
 def test_double_ml_recovers_effect(planted):
-    res = cross_fit_residuals(planted, learner=FAST)
+    res = cross_fit_residuals(planted, learner=FAST, **INPUTS)
     out = final_stage(res).collect()[0]
     assert out["ate"] == pytest.approx(TAU, abs=8)
     assert out["ci_lower"] <= out["ate"] <= out["ci_upper"]
 
 
 def test_bootstrap_interval_repeats_and_brackets(planted):
-    interval, reps = bootstrap_revenue_lift(planted, n_bootstrap=30, seed=7)
+    interval, reps = bootstrap_revenue_lift(planted, n_bootstrap=30, seed=7, learner=FAST, **INPUTS)
     a = interval.collect()[0]
-    b = bootstrap_revenue_lift(planted.repartition(5), n_bootstrap=30, seed=7)[0].collect()[0]
+    b = bootstrap_revenue_lift(planted.repartition(5), n_bootstrap=30, seed=7, learner=FAST, **INPUTS)[0].collect()[0]
     assert a["ci_lower"] == pytest.approx(b["ci_lower"]) and a["ci_upper"] == pytest.approx(b["ci_upper"])
     n_treated = planted.where("T = 1").count()
     assert a["ci_lower"] <= a["ci_upper"]
