@@ -7,8 +7,7 @@ same orders, so they are computed in **one** ``groupBy(campaign_id,
 customer_rk)``: orders are scanned once and shuffled once (after map-side
 partial aggregation), however many features there are.
 
-Several campaigns are measured in the same job by joining the orders to the
-(count-checked, broadcast) campaign parameter table before that aggregation.
+Jobs for all campaigns take the same quantities from ``time_slices`` instead.
 
 Window bounds, with S/E the promo start/end and P/Q the pre/post days:
 
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.functions.ids import norm_id
-from promolift.sources.customers import pick_latest_snapshot, resolve_customer_ids, snapshot_rows
+from promolift.sources.customers import resolve_customer_ids, snapshot_order, snapshot_rows
 from promolift.sources.tables import Campaign, broadcast_bounded
 
 UNKNOWN = "Unknown"
@@ -132,17 +131,6 @@ def campaign_customer_stats(orders_by_campaign: DataFrame) -> DataFrame:
     )
 
 
-def segments_for_campaigns(snapshots: DataFrame, params: DataFrame) -> DataFrame:
-    """Newest snapshot per (campaign, customer id) at each campaign's cutoff date.
-
-    Cutoffs differ by campaign, so snapshot rows are paired with the broadcast
-    parameter rows whose cutoff they precede, then reduced per key.
-    """
-    p = broadcast_bounded(params.select("campaign_id", "cutoff"))
-    paired = snapshots.join(p, snapshots["report_date"] <= p["cutoff"], "inner")
-    return pick_latest_snapshot(snapshot_rows(paired, "campaign_id"), ["campaign_id", "customer_id"])
-
-
 def attach_segments(customers: DataFrame, segments: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on ``keys``, ``customer_id`` among them.
 
@@ -157,6 +145,20 @@ def attach_segments(customers: DataFrame, segments: DataFrame, keys: list[str])
     )
 
 
+def attach_snapshots(cohort: DataFrame, snapshots: DataFrame, params: DataFrame) -> DataFrame:
+    """Each customer's newest snapshot at the cutoff of each campaign.
+
+    A customer's snapshots are gathered once, one per report date and its ties, for all campaigns.
+    """
+    rows = snapshot_rows(snapshots).select("customer_id", snapshot_order().alias("snapshot"))
+    gathered = rows.groupBy("customer_id").agg(F.collect_set("snapshot").alias("snapshots"))
+    cutoffs = F.broadcast(params.select("campaign_id", "cutoff"))  # one row per campaign
+    dated = attach_segments(cohort, gathered, ["customer_id"]).join(cutoffs, "campaign_id")
+    newest = F.array_min(F.filter("snapshots", lambda s: s["report_date"] <= F.col("cutoff")))
+    found = dated.withColumn("newest", newest)
+    return found.select(*cohort.columns, *[f"newest.{c}" for c in ("customer_segment", "age", "gender", "report_date")])
+
+
 def cohort_from_stats(
     stats: DataFrame,
     bridge: DataFrame | None,
@@ -188,8 +190,7 @@ def cohort_from_stats(
     else:
         base = base.withColumn("customer_id", F.lit(None).cast("string"))
     if snapshots is not None and bridge is not None:
-        segs = segments_for_campaigns(snapshots, params)
-        base = attach_segments(base, segs, ["campaign_id", "customer_id"])
+        base = attach_snapshots(base, snapshots, params)
     else:
         base = base.withColumns(
             {

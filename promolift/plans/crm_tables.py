@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolift.functions.ids import norm_id
 from promolift.operators.cohort import (
     COHORT_COLUMNS,
     CohortError,
@@ -20,6 +21,7 @@ from promolift.operators.cohort import (
     build_cohorts,
     campaign_customer_stats,
     cohort_from_stats,
+    crm_params,
     crm_params_from_campaigns,
     customer_orders,
     orders_for_campaigns,
@@ -28,13 +30,13 @@ from promolift.operators.cohort import (
 )
 from promolift.operators.diagnostics import group_balance_table, treatment_summary_table
 from promolift.operators.history import home_city_counts
+from promolift.operators.time_slices import Slices, campaign_totals, code_usage, cut_time, sum_by_slice
 from promolift.sinks.tables import cut_lineage, write_table
 from promolift.sources.customers import customers_for_keys, latest_segments, resolve_customer_ids
 from promolift.sources.tables import (
     DEFAULT_LOAD_END,
     DEFAULT_LOAD_START,
     Campaign,
-    broadcast_bounded,
     load_campaign,
     load_orders_with_city,
     read_campaigns,
@@ -219,17 +221,28 @@ def _cohort(spark: SparkSession, tables_dir: str, stats: DataFrame, params: Data
     return cohort_from_stats(stats, bridge, snapshots, params, fill_defaults)
 
 
+def _sliced(spark: SparkSession, tables_dir: str, params: DataFrame) -> tuple[DataFrame, Slices]:
+    """The loaded orders summed up by customer and time slice, and the slices."""
+    slices = cut_time(params)
+    orders = load_orders_with_city(spark, tables_dir).withColumn("customer_rk", norm_id("customer_rk"))
+    return sum_by_slice(orders, slices), slices
+
+
 def _all_stats(spark: SparkSession, tables_dir: str, params: DataFrame) -> DataFrame:
-    orders = customer_orders(load_orders_with_city(spark, tables_dir))
-    return campaign_customer_stats(orders_for_campaigns(orders, params))
+    return campaign_totals(*_sliced(spark, tables_dir, params))
 
 
 def cohort_profile(spark: SparkSession, tables_dir: str, campaign_id: int = DEFAULT_CRM_CAMPAIGN) -> DataFrame:
     """One row describing how a CRM campaign's cohort was formed."""
     campaign = load_campaign(spark, tables_dir, campaign_id)
     params = single_campaign_params(spark, campaign)
-    # Written once: formation counts and coverage both read it instead of the orders.
-    stats = write_table(_campaign_stats(spark, tables_dir, campaign, None, campaign.window_end), "customer_stats")
+    # Written once: formation counts and coverage both read it instead of the orders. Neither needs the history.
+    stats = cut_lineage(
+        _campaign_stats(spark, tables_dir, campaign, campaign.window_start, campaign.window_end)
+        .select("campaign_id", "customer_rk", "window_orders", "pre_orders", "uses", "revenue_pre")
+    )
+    unread = {"home_city": "string", "orders_cnt": "bigint", **dict.fromkeys(["revenue_post", "revenue_sum", "avg_check", "discount_share"], "double")}
+    stats = stats.withColumns({c: F.lit(None).cast(t) for c, t in unread.items()})
     raw_cohort = _cohort(spark, tables_dir, stats, params, fill_defaults=False)
     return cohort_profile_table(stats, raw_cohort, params.select("campaign_id")).drop("n_treated", "n_control")
 
@@ -288,46 +301,44 @@ def all_crm_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.where(F.col("campaign_id").isin(valid)).select(*COHORT_COLUMNS)
 
 
-def promo_usage_table(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Orders in each CRM campaign's promo window, those with its exact code, and the share."""
-    crm = campaigns.where(F.col("mechanic") == F.lit("CRM")).select(
-        "campaign_id", "promo_code", "promo_start", "promo_end"
-    )
-    p = broadcast_bounded(crm.withColumnRenamed("promo_code", "code"))
-    paired = orders.select("created_dttm", "promo_code").join(
-        p, F.col("created_dttm").between(p["promo_start"], p["promo_end"]), "inner"
-    )
-    counts = paired.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.count_if(F.col("promo_code") == F.col("code")).alias("n_promo"),
-    )
-    out = crm.join(counts, "campaign_id", "left")
-    n_orders = F.coalesce("n_orders", F.lit(0)).cast("bigint")
-    n_promo = F.coalesce("n_promo", F.lit(0)).cast("bigint")
-    return out.select(
-        "campaign_id",
-        "promo_code",
-        n_orders.alias("n_orders"),
-        n_promo.alias("n_promo"),
-        F.try_divide(n_promo.cast("double"), n_orders.cast("double")).alias("promo_share"),
+def promo_usage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of loaded orders in each CRM campaign's promo window that carry its code."""
+    usage = code_usage(*_sliced(spark, tables_dir, _all_crm_params(spark, tables_dir)))
+    codes = read_campaigns(spark, tables_dir).select("campaign_id", "promo_code")
+    return usage.join(codes, "campaign_id").select(
+        "campaign_id", "promo_code", "n_orders", "n_promo",
+        F.try_divide(F.col("n_promo").cast("double"), F.col("n_orders").cast("double")).alias("promo_share"),
     )
 
 
-def promo_usage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of loaded orders in each CRM campaign's promo window that carry its code."""
-    return promo_usage_table(load_orders_with_city(spark, tables_dir), read_campaigns(spark, tables_dir))
+def skipped_crm_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CRM campaigns and requests that cannot be measured, as their cohort is empty or lacks an arm."""
+    tables = [
+        read_table(spark, tables_dir, name).where(F.col("mechanic") == "CRM").withColumn("source", F.lit(name))
+        for name in ("promo_campaigns", "campaign_requests")
+    ]
+    asked = tables[0].select(*tables[1].columns).unionByName(tables[1])
+    totals = _all_stats(spark, tables_dir, crm_params(asked)).where(F.col("revenue_pre") > 0)
+    arms = totals.groupBy("campaign_id").agg(F.count("*").alias("n_cohort"), F.count_if(F.col("uses") > 0).alias("n_treated"))
+    sized = asked.select("source", "campaign_id").join(arms, "campaign_id", "left").fillna(0, ["n_cohort", "n_treated"])
+    reason = (
+        F.when(F.col("n_cohort") == 0, "empty_cohort")
+        .when(F.col("n_treated") == 0, "no_treated")
+        .when(F.col("n_treated") == F.col("n_cohort"), "no_control")
+    )
+    return sized.select("source", "campaign_id", reason.alias("reason"), "n_cohort").where("reason is not null")
 
 
 def crm_campaign_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per CRM campaign: formation counts, treatment split and code usage."""
     params = _all_crm_params(spark, tables_dir)
-    orders = load_orders_with_city(spark, tables_dir)
-    stats = write_table(_all_stats(spark, tables_dir, params), "customer_stats")
+    summed, slices = _sliced(spark, tables_dir, params)
+    summed = cut_lineage(summed)
+    stats = campaign_totals(summed, slices)
     raw_cohort = _cohort(spark, tables_dir, stats, params, fill_defaults=False)
     profile = cohort_profile_table(stats, raw_cohort, params.select("campaign_id"))
-    usage = promo_usage_table(orders, read_campaigns(spark, tables_dir)).select(
-        "campaign_id", "n_promo", "promo_share"
-    )
+    share = F.try_divide(F.col("n_promo").cast("double"), F.col("n_orders").cast("double"))
+    usage = code_usage(summed, slices).select("campaign_id", "n_promo", share.alias("promo_share"))
     out = profile.join(usage, "campaign_id", "left")
     return out.select(
         "campaign_id", "orders_in_window", "customers_in_window", "treated_users",

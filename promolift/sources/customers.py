@@ -70,18 +70,16 @@ def customers_for_keys(bridge: DataFrame, orders: DataFrame) -> DataFrame:
     return stripped.join(keys, stripped["customer_rk"] == keys["k"], "left_semi")
 
 
+def snapshot_order() -> Column:
+    """A snapshot row as a value that is smallest for the newest date; ties go to the smallest segment, age, gender (nulls last)."""
+    columns = ["customer_segment", "age", "gender"]
+    order = [part.alias(f"order_{i}") for i, part in enumerate(p for c in columns for p in asc_nulls_last(F.col(c)))]
+    return F.struct((-F.unix_date("report_date")).alias("neg_day"), *order, *columns, "report_date")
+
+
 def pick_latest_snapshot(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per ``keys``; ties on the date go to the smallest segment, age, gender (nulls last)."""
-    pick = F.min(
-        F.struct(
-            (-F.unix_date("report_date")).alias("neg_day"),
-            *asc_nulls_last(F.col("customer_segment")),
-            *asc_nulls_last(F.col("age")),
-            *asc_nulls_last(F.col("gender")),
-            F.col("report_date"),
-        )
-    )
-    return rows.groupBy(*keys).agg(pick.alias("p")).select(
+    """Newest row per ``keys`` in ``snapshot_order``."""
+    return rows.groupBy(*keys).agg(F.min(snapshot_order()).alias("p")).select(
         *keys,
         F.col("p.customer_segment").alias("customer_segment"),
         F.col("p.age").alias("age"),

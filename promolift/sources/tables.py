@@ -36,6 +36,10 @@ SCHEMAS: dict[str, str] = {
         "description STRING"
     ),
     "campaign_cities": "campaign_id BIGINT, city STRING, role STRING",
+    "campaign_requests": (
+        "campaign_id BIGINT, promo_name STRING, mechanic STRING, promo_code STRING, "
+        "promo_start TIMESTAMP_NTZ, promo_end TIMESTAMP_NTZ, pre_period_days INT, post_period_days INT"
+    ),
 }
 
 # Columns a job cannot run without; optional ones are filled with nulls.
@@ -50,8 +54,12 @@ REQUIRED: dict[str, list[str]] = {
     "segment_snapshots": ["customer_id", "customer_segment", "age", "gender", "report_date"],
     "promo_campaigns": ["campaign_id", "mechanic", "promo_start", "promo_end"],
     "campaign_cities": ["campaign_id", "city", "role"],
+    "campaign_requests": ["campaign_id", "mechanic", "promo_start", "promo_end"],
 }
 
+# Columns whose unreadable values are missing data; in any other column they stop the job.
+LENIENT = {"TIMESTAMP_NTZ", "DATE"}
+
 # Validity end that marks the current version of a slowly changing row.
 CURRENT_VALID_TO = dt.date(5999, 1, 1)
 
@@ -84,8 +92,10 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for field in schema_of(name).fields:
         src = present.get(field.name.lower())
-        # Text that cannot be read as the declared type becomes null.
-        expr = F.col(src).try_cast(field.dataType) if src else F.lit(None).cast(field.dataType)
+        # A time that cannot be read becomes null; an amount or key that cannot must not vanish.
+        lenient = field.dataType.simpleString().upper() in LENIENT
+        read = F.col(src).try_cast if src and lenient else F.col(src).cast if src else F.lit(None).cast
+        expr = read(field.dataType)
         cols.append(expr.alias(field.name))
     return df.select(*cols)
 
