@@ -92,7 +92,7 @@ def orders_for_campaigns(orders: DataFrame, params: DataFrame) -> DataFrame:
     row count, so this is a map-side join with no shuffle of the orders.
     """
     p = broadcast_bounded(params.select(*PARAM_COLUMNS))
-    return orders.join(p, orders["created_dttm"] <= p["post_end"], "inner")
+    return orders.join(p, orders["created_dttm"] <= F.greatest(p["S"], p["E"], p["post_end"]), "inner")
 
 
 def _between_open(ts: Column, lo: Column, hi: Column) -> Column:

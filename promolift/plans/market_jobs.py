@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from promolift.functions.calendar import add_cyclical_time_features
 from promolift.functions.labels import significance
-from promolift.operators.did import city_roles, did_results, geo_specs, panel_design
+from promolift.operators.did import city_day_residuals, city_roles, did_results, geo_specs, panel_design, parallel_trends
+from promolift.operators.synthetic_control import city_weights, synthetic_control
 from promolift.operators.timeseries import (
     N_REPLICATES,
     SEED,
@@ -20,10 +21,11 @@ from promolift.operators.timeseries import (
     global_estimates,
     global_specs,
     labelled_periods,
+    placebo_estimates,
     residual_bootstrap,
     ridge_fit,
 )
-from promolift.sinks.tables import cut_lineage
+from promolift.sinks.tables import cut_lineage, write_table
 from promolift.sources.revenue import city_daily_revenue, daily_revenue
 from promolift.sources.tables import read_campaigns, read_table
 
@@ -131,3 +133,27 @@ def effect_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each regional campaign's 95% interval labelled positive, negative or not significant."""
     est = geo_estimates_for(spark, tables_dir)
     return est.select("campaign_id", "ci_lower", "ci_upper", significance("ci_lower", "ci_upper").alias("significance"))
+
+
+def geo_city_day_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted value, residual and leverage of every city-day behind the regional estimates."""
+    return city_day_residuals(geo_panel(spark, tables_dir)[1])
+
+
+def geo_parallel_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether treated and control cities moved in parallel before each regional campaign."""
+    specs, panel = geo_panel(spark, tables_dir)
+    return parallel_trends(panel, specs)
+
+
+def geo_synthetic_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every regional campaign against a weighted mix of control cities; the weights are written as a side table."""
+    specs, panel = geo_panel(spark, tables_dir)
+    return synthetic_control(panel, specs, write_table(city_weights(panel), "synthetic_control_weights"))
+
+
+def global_placebo_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every service-wide estimate again on the weeks before, when the campaign was not running."""
+    series = cut_lineage(daily_revenue(spark, tables_dir))
+    specs = global_specs(read_campaigns(spark, tables_dir))
+    return placebo_estimates(series, specs)

@@ -198,13 +198,13 @@ class Campaign:
 
     @property
     def window_start(self) -> dt.datetime:
-        """Where the pre-period before the promo opens."""
-        return self.promo_start - dt.timedelta(days=self.pre_period_days)
+        """Where the pre-period before the promo opens; without days it is empty."""
+        return self.promo_start - dt.timedelta(days=self.pre_period_days or 0)
 
     @property
     def window_end(self) -> dt.datetime:
-        """Where the outcome period after the promo closes."""
-        return self.promo_end + dt.timedelta(days=self.post_period_days)
+        """Where the last of the campaign's windows closes."""
+        return max(self.promo_start, self.promo_end + dt.timedelta(days=self.post_period_days or 0))
 
 
 CAMPAIGN_FIELDS = [

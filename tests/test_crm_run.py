@@ -74,11 +74,11 @@ def test_targets_are_scored_without_fitting_again(spark, sf001):
     assert fitted and all(again[k] == pytest.approx(v) for k, v in fitted.items())
 
 
-def test_every_campaign_gets_a_row(spark, sf001):
-    rows = {r["campaign_id"]: r for r in campaigns.campaign_estimate_dispatch(spark, sf001).collect()}
-    asked = {c.campaign_id: c.mechanic for c in crm_models.load_campaigns(spark, sf001)}
+def test_every_campaign_gets_a_row(spark, sf0001):
+    rows = {r["campaign_id"]: r for r in campaigns.campaign_estimate_dispatch(spark, sf0001).collect()}
+    asked = {c.campaign_id: c.mechanic for c in crm_models.load_campaigns(spark, sf0001)}
     assert {c: r["mechanic"] for c, r in rows.items()} == asked
-    report = {r["campaign_id"]: r for r in crm_models.crm_diagnostics_report(spark, sf001).collect()}
+    report = {r["campaign_id"]: r for r in crm_models.crm_diagnostics_report(spark, sf0001).collect()}
     for campaign_id, mechanic in asked.items():
         row = rows[campaign_id]
         if mechanic == "CRM":

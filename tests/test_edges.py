@@ -49,14 +49,21 @@ def test_unreadable_times_become_null(spark):
     assert [r[0] for r in conform(rows, "raw_orders").orderBy("order_id").select(F.col("created_dttm").isNull()).collect()] == [False, True]
 
 
-def test_a_failing_mechanic_is_reported_in_its_rows(spark, sf0001):
-    def broken():
-        raise ValueError("no panel")
-
-    all_campaigns = load_campaigns(spark, sf0001)
-    rows = campaigns._guarded(spark, all_campaigns, "GEO", broken).collect()
-    assert {r["campaign_id"] for r in rows} == {c.campaign_id for c in all_campaigns if c.mechanic == "GEO"}
-    assert {(r["status"], r["error"]) for r in rows} == {("FAILED", "ValueError: no panel")}
+def test_a_failing_campaign_is_reported_in_its_row(spark, sf0001, monkeypatch):
+    geo = [c.campaign_id for c in load_campaigns(spark, sf0001) if c.mechanic == "GEO"]
+    bad = geo[1]
+
+    def estimate(session, tables_dir, campaign_ids):
+        if bad in campaign_ids:
+            raise ValueError("no panel")
+        rows = [(c, "DiD", 1.0, 0.0, 2.0, "SUCCESS", None) for c in campaign_ids]
+        return session.createDataFrame(rows, "campaign_id bigint, method string, revenue_lift double, ci_lower double, ci_upper double, status string, error string")
+
+    monkeypatch.setitem(campaigns.ESTIMATES, "GEO", estimate)
+    rows = campaigns.estimate_all(spark, sf0001, ("GEO",)).collect()
+    assert {r["campaign_id"]: (r["status"], r["error"]) for r in rows} == {
+        c: ("FAILED", "ValueError: no panel") if c == bad else ("SUCCESS", None) for c in geo
+    }
 
 
 def test_quantiles_of_mostly_equal_values(spark):
