@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 
 CACHED_WORDS = 750_000
 #: A space that does not simply open a word.
@@ -22,7 +23,7 @@ class ByteBpe:
     have gone by, the texts may have changed and remembering starts anew.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -40,6 +41,7 @@ class ByteBpe:
         self.sizes[list(vocabulary.values())] = [*map(len, vocabulary)]
         self._known: dict[str, bytes] = {}
         self._others = 0
+        self._remembered = remembered
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -49,9 +51,9 @@ class ByteBpe:
         raw = self._whole([" " + " ".join(words)])[0]
         starts = (np.flatnonzero(self._opens[np.frombuffer(raw, np.uint32)]) * 4).tolist()
         learned = {word: raw[start:end] for word, start, end in zip(words, starts, [*starts[1:], len(raw)], strict=True)}
-        if self._others > 10 * CACHED_WORDS:
+        if self._others > 10 * self._remembered:
             self._known, self._others = {}, 0
-        if len(self._known) < CACHED_WORDS:
+        if len(self._known) < self._remembered:
             self._known.update(learned)
         else:
             self._others += len(learned)
@@ -80,11 +82,17 @@ class ByteBpe:
         return self._tokenizer.decode(np.frombuffer(ids, np.uint32).tolist(), skip_special_tokens=False)
 
 
-_loaded: dict[str, ByteBpe] = {}
+_loaded: dict[tuple[str, int], ByteBpe] = {}
 
 
-def encoder(path: str) -> ByteBpe:
-    """The encoder of a file, loaded once per process."""
-    if path not in _loaded:
-        _loaded[path] = ByteBpe(path)
-    return _loaded[path]
+def encoder(path: str, remembered: int = CACHED_WORDS) -> ByteBpe:
+    """The encoder of a file, loaded once per process; ``remembered`` words take about 200 bytes each."""
+    if (path, remembered) not in _loaded:
+        _loaded[path, remembered] = ByteBpe(path, remembered)
+    return _loaded[path, remembered]
+
+
+def release() -> None:
+    """Free all encoders and unused Arrow memory. Python workers outlive a stage, so later stages that encode nothing call this."""
+    _loaded.clear()
+    pa.default_memory_pool().release_unused()

@@ -25,7 +25,9 @@ from promolift.llm.words import mix, pieces
 WINDOW = 32
 CUT_BITS = 9
 #: Bytes of chunks that a task remembers before it starts anew.
-REMEMBERED = 64 << 20
+REMEMBERED = 16 << 20
+#: Words that new chunks are encoded from.
+REMEMBERED_WORDS = 500_000
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
 #: First bytes of characters that may be white space, which pre-tokenizers treat together with a space before them.
@@ -101,9 +103,13 @@ class ChunkEncoder:
         return ids, np.searchsorted(np.concatenate([[0], np.cumsum(size)]), offsets)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """One row per input row: its id and ``ids``, the whole text's token ids as little-endian unsigned 32-bit integers.
 
+    With ``decode``, also ``decoded``, the text that the ids give, for those who check the round trip.
+
     The ids are those that the tokenizers library gives without adding special
     tokens; special tokens written out in a text count as such. A null text is
     empty and has no ids. Repeated rows give repeated results, other columns
@@ -113,14 +119,21 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunked = ChunkEncoder(encoder(tokenizer_path))
+        chunked = ChunkEncoder(encoder(tokenizer_path, REMEMBERED_WORDS))
         for piece in pieces(batches):
             ids, bounds = chunked.encode(piece.column("text"))
             buffers = [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids)]
-            yield pa.RecordBatch.from_pydict({"id": piece.column("id"), "ids": pa.Array.from_buffers(pa.binary(), piece.num_rows, buffers)})
+            encoded = pa.Array.from_buffers(pa.binary(), piece.num_rows, buffers)
+            decoded = {"decoded": _decoded(encoded, tokenizer_path)} if decode else {}
+            yield pa.RecordBatch.from_pydict({"id": piece.column("id"), "ids": encoded, **decoded})
+
+    fields = f"id {source.schema['id'].dataType.simpleString()}, ids binary{', decoded string' if decode else ''}"
+    return source.mapInArrow(encode, fields).withColumnRenamed("id", id_col)
+
 
-    id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(encode, f"id {id_type}, ids binary").withColumnRenamed("id", id_col)
+def _decoded(ids: pa.Array, tokenizer_path: str) -> pa.Array:
+    bpe = encoder(tokenizer_path, REMEMBERED_WORDS)
+    return pa.array((None if i is None else bpe.decode(i) for i in ids.to_pylist()), pa.string())
 
 
 def decode_texts(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
@@ -133,9 +146,8 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(tokenizer_path)
         for piece in pieces(batches, ids_col):
-            texts = pa.array([None if ids is None else bpe.decode(ids) for ids in piece.column(ids_col).to_pylist()], pa.string())
+            texts = _decoded(piece.column(ids_col), tokenizer_path)
             yield pa.RecordBatch.from_arrays([*piece.columns, texts], names=[*piece.schema.names, "decoded"])
 
     return kept.mapInArrow(decode, f"{fields}, decoded string")
@@ -144,7 +156,7 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids")
 def round_trip_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; number of tokens and checksums of ids and decoded text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = decode_texts(encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), path), path)
+    decoded = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, decode=True)
     return decoded.select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
