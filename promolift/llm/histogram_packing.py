@@ -22,6 +22,9 @@ from promolift.llm.positions import running_totals
 from promolift.llm.words import pieces
 from promolift.sinks.tables import cut_lineage
 
+#: Fewer than an encoder remembers by itself, as packing runs after stages that leave little memory.
+REMEMBERED_WORDS = 250_000
+
 
 def pack_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Where the pieces of each length go: (length, first rank, count, first sequence, offset).
@@ -70,7 +73,7 @@ def packed_sequences(
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, end, step = encoder(tokenizer_path), end_id.to_bytes(4, "little"), 4 * capacity
+        bpe, end, step = encoder(tokenizer_path, REMEMBERED_WORDS), end_id.to_bytes(4, "little"), 4 * capacity
         for piece in pieces(batches):
             rows = []
             for doc, ids in zip(piece.column("id").to_pylist(), bpe.encode(piece.column("text").to_pylist()), strict=True):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from promolift.llm.byte_bpe import release
 from promolift.llm.components import components
 from promolift.llm.words import Text, mix, pieces, shingles
 from promolift.sinks.tables import cut_lineage
@@ -223,6 +224,7 @@ def jaccard_groups(
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for piece in pieces(batches):
             text = Text(piece.column("text"))
             row, features = feature_sets(text, shingle_words)

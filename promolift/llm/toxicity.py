@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolift.llm.byte_bpe import release
 from promolift.llm.gated_network import predict, train
 from promolift.llm.words import Text, mix, pieces
 
@@ -142,6 +143,7 @@ def toxicity_scores(
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for piece in pieces(batches, text_col):
             text = Text(piece.column(text_col))
             best = np.zeros(text.rows)
