@@ -30,7 +30,10 @@ FREQUENT_WORDS = 1 << 18
 SUMMED_WORDS = 1 << 16
 EXCHANGE_PASSES = 6
 CORPUS_PASSES = 2
+#: Share of the class model in a word's probability; word counts alone have the rest.
+CLASS_SHARE = 0.5
 FOUND = "array<struct<at:int,class:int,n:bigint>>"
+LN_10 = np.log(10)
 #: Key of the token that ends every text.
 END = 0
 
@@ -117,9 +120,10 @@ def neighbour_counts(texts: DataFrame, words: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], names=["pair", "n"])
 
     # At most (clustered words + 2) squared rows, however large the corpus.
-    rows = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(size * size, np.int64)
-    table[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").cast("double").alias("n"))
+    table = np.zeros(size * size)
+    for batch in counted.select(F.col("pair").cast("int"), "n").toArrow().to_batches():
+        table[batch.column("pair").to_numpy()] = batch.column("n").to_numpy()
     return table.reshape(size, size)
 
 
@@ -204,13 +208,17 @@ def _neighbours(group: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return before, after
 
 
-def _with_rare(tokens: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add class and count of each text's rare words, as far as they are known."""
-    found = (
+def _with_rare(tokens: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
+    """Add class and count of each text's rare words, as far as they are known.
+
+    Both tables lie in ``parts`` partitions by key, so the tokens stay where they are.
+    """
+    found = cut_lineage(
         tokens.select("key", F.posexplode("rare").alias("at", "word")).join(classes, "word")
+        .repartition(parts, "key")
         .groupBy("key").agg(F.collect_list(F.struct("at", "class", "n")).alias("found"))
     )
-    return cut_lineage(tokens.join(found, "key", "left").withColumn("found", F.col("found").cast(FOUND)))
+    return tokens.join(found.hint("shuffle_hash"), "key", "left").withColumn("found", F.col("found").cast(FOUND))
 
 
 def class_grid(tokens: DataFrame, known: Known) -> np.ndarray:
@@ -242,6 +250,9 @@ def best_classes(tokens: DataFrame, known: Known, words: np.ndarray, grid: np.nd
     apart = np.log((grid + 0.5) / np.outer(grid.sum(axis=1) + groups, grid.sum(axis=0) + groups))
     weights = np.concatenate([apart[:, :CLASSES], apart[:CLASSES].T])
     weights[[CLASSES, groups + CLASSES]] = 0
+    # A slot is a class before, a class after, or both at once.
+    both = (weights[:groups, None] + weights[None, groups:]).reshape(-1, CLASSES)
+    weights = np.concatenate([weights, both])
     summed = words[:SUMMED_WORDS]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +264,7 @@ def best_classes(tokens: DataFrame, known: Known, words: np.ndarray, grid: np.nd
             table += np.bincount(np.concatenate([slot + before[often], slot + groups + after[often]]), minlength=len(table)).astype(np.int32)
             word = np.append(words, 0)[ids]
             word[rare] = piece.column("rare").flatten().to_numpy()
-            word, slots = np.tile(word[~often], 2), np.concatenate([before[~often], after[~often] + groups])
+            word, slots = word[~often], 2 * groups + before[~often] * groups + after[~often]
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(slots, pa.int32()), pa.array(np.ones(len(word), np.int32))], names=names)
         used = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(summed[used // (2 * groups)]), pa.array(used % (2 * groups), pa.int32()), pa.array(table[used])], names=names)
@@ -285,8 +296,9 @@ def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id"
     Both learn from the rows where ``training`` holds. A-Z are lower-cased, and
     each text has one end token. ``base_score`` is the sum of log10 of
     (count + 1) / (all tokens + distinct tokens + 1); ``score`` is the class
-    model's log10 probability of the text, where an unknown word counts as one
-    more word of the class with the most words. A null text is empty. Null ids
+    model's log10 probability of the text. There, an unknown word counts as one
+    more word of the class with the most words, and each token's probability is
+    the mean of what classes and word counts alone give it. A null text is empty. Null ids
     and repeated rows are scored like any other, other columns are ignored, no
     rows give no rows, and without training rows every token is unknown.
     """
@@ -315,7 +327,9 @@ def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id"
             key += text.rows
 
     id_type = source.schema["id"].dataType.simpleString()
-    tokens = cut_lineage(source.mapInArrow(number, f"key long, id {id_type}, training boolean, symbols array<int>, rare array<long>"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = source.mapInArrow(number, f"key long, id {id_type}, training boolean, symbols array<int>, rare array<long>")
+    tokens = cut_lineage(numbered.repartition(parts, "key"))
     start = exchange_classes(neighbour_counts(learned, words[:START_WORDS]))[:-2]
     known = Known(np.concatenate([start, np.full(len(words) - len(start), CLASSES)]), n)
     classed = tokens.withColumn("found", F.lit(None).cast(FOUND))
@@ -326,7 +340,7 @@ def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id"
         of = np.zeros(len(words), np.int64)
         of[lookup(frequent["word"].to_numpy(np.int64))] = frequent["class"].to_numpy(np.int64)
         known = Known(of, n)
-        classed = _with_rare(tokens, classes)
+        classed = _with_rare(tokens, classes, parts)
         grid = class_grid(classed, known)
     held, size = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
     for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
@@ -348,12 +362,17 @@ def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id"
             def rows(values: np.ndarray) -> np.ndarray:
                 return np.bincount(row, weights=values, minlength=len(lengths))
 
+            def mixed(by_class: np.ndarray, alone: np.ndarray) -> np.ndarray:
+                return np.logaddexp(by_class * LN_10 + np.log(CLASS_SHARE), alone * LN_10 + np.log(1 - CLASS_SHARE)) / LN_10
+
+            of_word = mixed(step[before, group] + log_count - emit_all[group], log_count - base_all)
+            of_end = mixed(step[last, CLASSES + 1], np.log10(end_count + 1) - base_all)
             yield pa.RecordBatch.from_pydict({
                 "id": piece.column("id"), "held_out": pc.invert(piece.column("training")), "n_tokens": pa.array(lengths + 1),
                 "n_known": pa.array(rows(n > 0).astype(np.int64) + (end_count > 0)),
                 "train_tokens": pa.array(np.full(len(lengths), total, np.int64)),
                 "base_score": pa.array(rows(log_count) + np.log10(end_count + 1) - (lengths + 1) * base_all),
-                "score": pa.array(rows(step[before, group] + log_count - emit_all[group]) + step[last, CLASSES + 1]),
+                "score": pa.array(rows(of_word) + of_end),
             })
 
     fields = f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
