@@ -32,7 +32,9 @@ EXCHANGE_PASSES = 6
 CORPUS_PASSES = 2
 #: Share of the class model in a word's probability; word counts alone have the rest.
 CLASS_SHARE = 0.5
-FOUND = "array<struct<at:int,class:int,n:bigint>>"
+#: Place among a text's rare words, class and count of a word, packed into one number.
+FOUND = "array<bigint>"
+PLACE_SHIFT, CLASS_SHIFT = 36, 30
 LN_10 = np.log(10)
 #: Key of the token that ends every text.
 END = 0
@@ -195,8 +197,10 @@ class Known:
                 )
                 group, n, rare = self.of[ids], self.n[ids], np.flatnonzero(ids < 0)
                 found = piece.column("found").flatten()
-                place = rare[found.field("at").to_numpy() + np.repeat(rare_bounds[:-1], np.diff(found_bounds))]
-                group[place], n[place] = found.field("class").to_numpy(), found.field("n").to_numpy()
+                found = found.to_numpy(zero_copy_only=False).astype(np.int64)
+                place = rare[(found >> PLACE_SHIFT) + np.repeat(rare_bounds[:-1], np.diff(found_bounds))]
+                group[place] = (found >> CLASS_SHIFT) & ((1 << (PLACE_SHIFT - CLASS_SHIFT)) - 1)
+                n[place] = found & ((1 << CLASS_SHIFT) - 1)
                 yield piece, ids, bounds, rare, group, n
 
 
@@ -213,10 +217,11 @@ def _with_rare(tokens: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
 
     Both tables lie in ``parts`` partitions by key, so the tokens stay where they are.
     """
+    packed = F.shiftleft(F.col("at").cast("bigint"), PLACE_SHIFT) + F.shiftleft(F.col("class").cast("bigint"), CLASS_SHIFT) + F.col("n")
     found = cut_lineage(
         tokens.select("key", F.posexplode("rare").alias("at", "word")).join(classes, "word")
         .repartition(parts, "key")
-        .groupBy("key").agg(F.collect_list(F.struct("at", "class", "n")).alias("found"))
+        .groupBy("key").agg(F.collect_list(packed).alias("found"))
     )
     return tokens.join(found.hint("shuffle_hash"), "key", "left").withColumn("found", F.col("found").cast(FOUND))
 
