@@ -64,7 +64,6 @@ def token_sums(path: str, texts: list[str | None], end: int) -> list[tuple[int,
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     ids = [np.array([*e.ids, end], np.uint32) for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     return [(len(i), zlib.crc32(i.tobytes())) for i in ids]
 
