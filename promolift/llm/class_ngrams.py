@@ -31,7 +31,7 @@ SUMMED_WORDS = 1 << 16
 EXCHANGE_PASSES = 6
 CORPUS_PASSES = 2
 #: Share of the class model in a word's probability; word counts alone have the rest.
-CLASS_SHARE = 0.5
+CLASS_SHARE = 0.8
 #: Place among a text's rare words, class and count of a word, packed into one number.
 FOUND = "array<bigint>"
 PLACE_SHIFT, CLASS_SHIFT = 36, 30
@@ -303,7 +303,7 @@ def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id"
     (count + 1) / (all tokens + distinct tokens + 1); ``score`` is the class
     model's log10 probability of the text. There, an unknown word counts as one
     more word of the class with the most words, and each token's probability is
-    the mean of what classes and word counts alone give it. A null text is empty. Null ids
+    a weighted mean of what classes and word counts alone give it. A null text is empty. Null ids
     and repeated rows are scored like any other, other columns are ignored, no
     rows give no rows, and without training rows every token is unknown.
     """
