@@ -6,6 +6,7 @@ or two of its three cells. For sets whose sizes lie in one band, the similarity
 bounds how many features they differ in, hence there are so many parts that two
 sets that are similar enough agree on a part, or differ in only one of its
 cells, and share a signature. Candidates are then compared exactly, so no link is missed or added.
+Before whole sets travel, short bitmaps rule out candidates that must differ in too many features.
 """
 
 from __future__ import annotations
@@ -114,6 +115,46 @@ def signatures(row: np.ndarray, features: np.ndarray, sizes: np.ndarray, percent
     return np.concatenate(out_row), np.concatenate(out).view(np.int64)
 
 
+def parities(row: np.ndarray, features: np.ndarray, rows: int) -> list[bytes]:
+    """A bitmap for each set: whether an odd number of its features fall on a bit.
+
+    Each bit in which two bitmaps differ stands for at least one feature that only one set has.
+    The number of bits is a power of two, at least the number of features.
+    """
+    sizes = np.bincount(row, minlength=rows)
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64))
+    ends = np.cumsum(bits)
+    at = (ends - bits)[row] + (features & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8)).tobytes()
+    return [packed[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), bits.tolist(), strict=True)]
+
+
+def _folded(bitmap: bytes, width: int) -> np.ndarray:
+    """The bitmap that the same set has with only ``width`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, width), axis=0)
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of features in which two sets differ at least."""
+    width = min(len(a), len(b))
+    return int(np.bitwise_count(_folded(a, width) ^ _folded(b, width)).sum())
+
+
+def _maybe_linked(members: pa.Table, percent: int) -> pa.Table:
+    """Sets of a block that may be similar to one of another root, going by their bitmaps."""
+    bitmaps = members.column("parity").to_pylist()
+    width = min(map(len, bitmaps))
+    bits = np.stack([_folded(b, width) for b in bitmaps])
+    agree = np.zeros((len(bits), len(bits)))
+    for low in range(0, width, 512):
+        signs = np.unpackbits(bits[:, low : low + 512], axis=1).astype(np.float32) * 2 - 1
+        agree += signs @ signs.T
+    size, root = members.column("size").to_numpy(), members.column("root").to_numpy()
+    near = (100 + percent) * (8 * width - agree) / 2 <= (100 - percent) * (size[:, None] + size[None, :])
+    near &= root[:, None] != root[None, :]
+    return members.select(["signature", "set", "root", "i", "j"]).filter(pa.array(near.any(axis=1)))
+
+
 def _concatenated(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every feature in a column of packed feature sets."""
     column = column.cast(pa.large_binary())
@@ -137,10 +178,19 @@ def _linked_pairs(pairs: DataFrame, features: DataFrame, percent: int) -> DataFr
                     union = np.bincount(row, minlength=part.num_rows) - common
                     yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    both = pairs.join(features.select(F.col("set").alias("a"), F.col("features").alias("features_a")), "a").join(
-        features.select(F.col("set").alias("b"), F.col("features").alias("features_b")), "b"
-    )
-    return both.select("a", "b", "features_a", "features_b").mapInArrow(compare, "a long, b long")
+    def plausible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("size_a", "size_b", "parity_a", "parity_b"))
+            near = [(100 + percent) * least_difference(a, b) <= (100 - percent) * (n + m) for n, m, a, b in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(features.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs.select("a", "b", *[f"{c}_{side}" for c in columns for side in ("a", "b")])
+
+    near = cut_lineage(with_both(pairs, "size", "parity").mapInArrow(plausible, "a long, b long"))
+    return with_both(near, "features").mapInArrow(compare, "a long, b long")
 
 
 def _joining_links(members: pa.Table, percent: int) -> pa.Table:
@@ -203,9 +253,12 @@ def _links(shared: DataFrame, features: DataFrame, percent: int) -> DataFrame:
     blocks = (
         many.select("signature", "set", "root", block.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("signature", "set", "root", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-        .join(features, "set")
+        .join(features.select("set", "size", "parity"), "set")
     )
-    joined = blocks.groupBy("signature", "i", "j").applyInArrow(lambda t: _joining_links(t, percent), "a long, b long")
+    near = cut_lineage(blocks.groupBy("signature", "i", "j").applyInArrow(
+        lambda t: _maybe_linked(t, percent), "signature long, set long, root long, i long, j long"
+    ))
+    joined = near.join(features.select("set", "features"), "set").groupBy("signature", "i", "j").applyInArrow(lambda t: _joining_links(t, percent), "a long, b long")
     return starred.union(paired).union(cut_lineage(joined))
 
 
@@ -253,11 +306,15 @@ def jaccard_groups(
         for piece in pieces(batches):
             text = Text(piece.column("text"))
             row, features = feature_sets(text, shingle_words)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=text.rows))]) * 8
+            size = np.bincount(row, minlength=text.rows)
+            ends = np.concatenate([[0], np.cumsum(size)]) * 8
             packed = pa.Array.from_buffers(
                 pa.binary(), text.rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(features.tobytes())]
             )
-            yield pa.RecordBatch.from_pydict({"set": pa.array(fingerprints(row, features, text.rows)), "features": packed})
+            yield pa.RecordBatch.from_pydict({
+                "set": pa.array(fingerprints(row, features, text.rows)), "size": pa.array(size, pa.int64()),
+                "parity": pa.array(parities(row, features, text.rows), pa.binary()), "features": packed,
+            })
 
     sets = cut_lineage(source.mapInArrow(describe, "id long, n_shingles long, set long"))
     signed = source.select("text").mapInArrow(sign, "signature long, set long")
@@ -269,7 +326,7 @@ def jaccard_groups(
     wanted = shared.select("set").union(shared.select("hub")).distinct()
     chosen = cut_lineage(classes.join(wanted, "set", "left_semi").select("id"))
     texts = source.join(broadcast_bounded(chosen), "id").select("text")
-    packed = cut_lineage(texts.mapInArrow(pack, "set long, features binary").dropDuplicates(["set"]))
+    packed = cut_lineage(texts.mapInArrow(pack, "set long, size long, parity binary, features binary").dropDuplicates(["set"]))
     roots = components(_links(shared, packed, percent))
     rooted = classes.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))

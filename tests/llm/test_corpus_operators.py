@@ -181,6 +181,17 @@ def test_signatures_miss_no_similar_sets():
         assert set(found[row == 0]) & set(found[row == 1])
 
 
+def test_bitmaps_never_overstate_a_difference():
+    draw = np.random.default_rng(5)
+    for size in (1, 40, 700):
+        a = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.concatenate([a[: size - size // 8], draw.integers(0, 1 << 63, size, dtype=np.uint64)])
+        row = np.repeat([0, 1], [len(a), len(b)])
+        left, right = jaccard_groups.parities(row, np.concatenate([a, b]), 2)
+        assert jaccard_groups.least_difference(left, left) == 0
+        assert 0 < jaccard_groups.least_difference(left, right) <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["root"] for r in components(chain).collect()} == {0}
