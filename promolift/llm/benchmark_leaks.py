@@ -1,9 +1,10 @@
 """Search for benchmark items in training texts, edited copies included.
 
-Word sequences of an item lead to the passages that may copy it. Passages with
-enough words in common are aligned with the item word by word (Smith-Waterman),
-which decides. No sequence is left out for being common, since a leaked item may
-be in many documents.
+An item's rarest pairs of neighbouring words lead to the passages that may copy
+it. Passages with enough words in common are aligned with the item word by word
+(Smith-Waterman), which decides. An alignment worth v words keeps at least v - 1
+of the item's word pairs whole, so every copy has one of the rarest n - v + 1
+pairs of an item of n words, and the more frequent pairs need no search.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from promolift.llm.words import Text, mix, pieces, shingles
 
-SEED_WORDS = 4
+SEED_WORDS = 2
 MIN_SCORE = 0.5
+#: An alignment worth fewer words cannot be told from ordinary language.
+MIN_WORDS = 4
 ITEMS_AT_ONCE = 20_000
 #: Words looked at together when passages are compared with their items.
 WORDS_AT_ONCE = 1 << 20
@@ -60,12 +63,36 @@ class Seeds:
         words = text.words()
         self.items = np.split(words, text.bounds[1:-1])
         self.sizes = text.n_words
+        #: What an alignment must be worth to count as a copy of each item.
+        self.needed = np.maximum(np.ceil(MIN_SCORE * self.sizes), MIN_WORDS).astype(np.int64)
         seeds, at = shingles(words, text.row, SEED_WORDS)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.item = seeds[order], text.row[at][order]
         self.place = (at - text.bounds[text.row[at]])[order]
         self.owned, self.times = np.unique(self._own(words, text.row), return_counts=True)
 
+    def count(self, texts: Iterable[Text]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct seeds that occur in the texts, and how often."""
+        seeds = np.unique(self.seeds)
+        times = np.zeros(len(seeds), np.int64)
+        for text in texts:
+            runs, _ = shingles(text.words(), text.row, SEED_WORDS)
+            at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
+            times += np.bincount(at[seeds[at] == runs], minlength=len(seeds))
+        return seeds[times > 0], times[times > 0]
+
+    def keep_rarest(self, seeds: np.ndarray, times: np.ndarray) -> None:
+        """Keep as many of each item's rarest seeds as it takes to find every copy."""
+        often = np.zeros(len(self.seeds), np.int64)
+        if len(seeds):
+            at = np.minimum(np.searchsorted(seeds, self.seeds), len(seeds) - 1)
+            often = np.where(seeds[at] == self.seeds, times[at], 0)
+        order = np.lexsort((self.place, often, self.item))
+        item = self.item[order]
+        rank = np.arange(len(order)) - np.searchsorted(item, item)
+        keep = np.sort(order[rank <= (self.sizes - self.needed)[item]])
+        self.seeds, self.item, self.place = self.seeds[keep], self.item[keep], self.place[keep]
+
     @staticmethod
     def _own(words: np.ndarray, item: np.ndarray) -> np.ndarray:
         """One hash for a word and the item it is looked up in."""
@@ -89,7 +116,7 @@ class Seeds:
         """Row, item and begin of every passage that shares a seed and enough words with an item.
 
         An alignment is worth no more than the words in common, so none that
-        reaches ``MIN_SCORE`` is lost.
+        is worth enough is lost.
         """
         out = [np.zeros((3, 0), np.int64)]
         runs, at = shingles(words, text.row, SEED_WORDS)
@@ -109,7 +136,7 @@ class Seeds:
                 pad = self.sizes[item] // 2 + 1
                 first = np.maximum(text.bounds[row], begin - pad)
                 last = np.minimum(text.bounds[row + 1], begin + self.sizes[item] + pad)
-                out.append(hits[:, self._in_common(words, first, last, item) >= MIN_SCORE * self.sizes[item]])
+                out.append(hits[:, self._in_common(words, first, last, item) >= self.needed[item]])
         row, item, begin = np.concatenate(out, axis=1)
         order = np.lexsort((begin, item, row))
         return row[order], item[order], begin[order]
@@ -129,9 +156,9 @@ class Seeds:
             r, i, pad = int(row[first]), int(item[first]), int(size[first]) // 2 + 1
             low = max(text.bounds[r], begin[first] - pad)
             passage = words[low : min(text.bounds[r + 1], begin[last] + size[first] + pad)]
-            score = align(passage, self.items[i]) / int(size[first])
-            if score >= MIN_SCORE:
-                best[r, i] = max(score, best.get((r, i), 0.0))
+            worth = align(passage, self.items[i])
+            if worth >= self.needed[i]:
+                best[r, i] = max(worth / int(size[first]), best.get((r, i), 0.0))
         for (r, i), score in best.items():
             yield r, i, score
 
@@ -143,8 +170,8 @@ def benchmark_leaks(
 
     The score is the alignment's value as a share of the item's words: 1 for a
     copy of the whole item, whatever its case and punctuation. From 0.5 on it is
-    a leak. Items under four words cannot be told from ordinary language and are
-    not searched. Null texts match nothing, repeated rows are reported each,
+    a leak, if the alignment is worth four words or more: less cannot be told
+    from ordinary language, so shorter items are never found. Null texts match nothing, repeated rows are reported each,
     other columns are ignored, and without documents or items there are no rows.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -161,6 +188,16 @@ def benchmark_leaks(
 def _leaks(source: DataFrame, names: list, texts: pa.Array, id_type: str, item_type: str) -> DataFrame:
     seeds = Seeds(texts)
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, times = seeds.count(Text(piece.column("text"), _SEPARATORS) for piece in pieces(batches))
+        yield pa.RecordBatch.from_pydict({"seed": pa.array(found.view(np.int64)), "times": pa.array(times)})
+
+    if len(seeds.seeds):
+        counted = source.select("text").mapInArrow(count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times")).toArrow()
+        found = counted.column("seed").to_numpy().view(np.uint64)
+        order = np.argsort(found)
+        seeds.keep_rarest(found[order], counted.column("times").to_numpy()[order])
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             found = list(seeds.matches(Text(piece.column("text"), _SEPARATORS)))

@@ -289,6 +289,34 @@ def test_an_edited_item_in_many_documents_is_found_in_each(spark):
     assert {r["doc_id"]: round(r["score"], 2) for r in found} == {i: 0.73 if i < 50 else 1 for i in range(52)}
 
 
+def test_leaks_equal_aligning_every_item_with_every_text(spark):
+    # Made-up items and copies of them with words replaced, added and left out at various distances.
+    items = {i: prose(600 + i, 4 + 6 * i) for i in range(7)} | {7: "too short", 8: ""}
+    texts = {90: None, 91: "", 92: prose(950, 2000)}
+    for i in range(7):
+        for every in (2, 3, 4, 6):
+            words = items[i].split()
+            replaced = ["changed" if k % every == every - 1 else w for k, w in enumerate(words)]
+            longer = [x for k, w in enumerate(words) for x in ([w, "added"] if k % every == every - 1 else [w])]
+            shorter = [w for k, w in enumerate(words) if k % every != every - 1]
+            for kind, copy in enumerate((replaced, longer, shorter)):
+                texts[1000 + 100 * i + 10 * every + kind] = f"{prose(i + every, 30)} {' '.join(copy)} {prose(i * every, 30)}"
+    code = {w: n for n, w in enumerate({w for t in [*texts.values(), *items.values()] for w in split(t)})}
+    numbers = {k: np.array([code[w] for w in split(t)], np.int64) for k, t in texts.items()}
+    expected = set()
+    for i, item in items.items():
+        words = np.array([code[w] for w in split(item)], np.int64)
+        for k, text in numbers.items():
+            worth = benchmark_leaks.align(text, words)
+            if worth >= max(4, len(words) / 2):
+                expected.add((k, i, round(worth / len(words), 6)))
+    found = benchmark_leaks.benchmark_leaks(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string")
+    )
+    assert {(r["doc_id"], r["item_id"], round(r["score"], 6)) for r in found.collect()} == expected
+    assert len(expected) > 40
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer_path):
     none = docs.limit(0)
     assert byte_shards.byte_shards(none).isEmpty()
