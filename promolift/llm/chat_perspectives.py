@@ -6,36 +6,42 @@ and the spans to train on are those that the assistant speaks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from promolift.sinks.tables import cut_lineage
+from promolift.sources.tables import broadcast_bounded
 
-TURNS_PER_BLOCK = 256
+#: Characters from which on a dialogue goes on in another row.
+PART_CHARS = 1 << 24
+#: Turn numbers that always stay in one part.
+BLOCK_TURNS = 256
+#: Characters that markers and names add to a turn, roughly.
+MARKUP = 64
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+ASSISTANT = f"{OPEN}assistant\n"
 
 
-def _message(turn: Column, narrators: tuple[str, ...]) -> Column:
-    """Header, text and whether the participant of the row speaks."""
-    speaks = turn["speaker"] == F.col("participant")
-    name = F.regexp_replace(turn["speaker"], r"[^\p{L}\p{N}_.-]", "_")
-    header = (
-        F.when(speaks, F.lit(f"{OPEN}assistant\n"))
-        .when(turn["speaker"].isin(*narrators), F.concat(F.lit(OPEN), turn["speaker"], F.lit("\n")))
-        .otherwise(F.concat(F.lit(f"{OPEN}user name="), name, F.lit("\n")))
-    )
-    return F.struct(header.alias("header"), F.concat(turn["text"], F.lit(CLOSE)).alias("body"), speaks.alias("speaks"))
+def escaped_text(text: Column) -> Column:
+    """A text in which no marker can be read; taking one backslash out of each ``<\\|im_`` gives it back."""
+    return F.regexp_replace(text, r"<(\\*)\|im_(start|end)\|>", r"<\\$1|im_$2|>")
 
 
-def _spans(messages: Column) -> Column:
-    """Character ranges [start, end) of what the assistant says, end marker included."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+def escaped_name(name: Column) -> Column:
+    """A name without blanks, line breaks and marker signs, which become ``%`` codes; different names stay different."""
+    return reduce(lambda done, sign: F.replace(done, F.lit(sign), F.lit(f"%{ord(sign):02X}")), "% \t\n\v\f\r<>|", name)
 
-    def add(done: Column, m: Column) -> Column:
-        begins = done["at"] + F.length(m["header"])
-        ends = begins + F.length(m["body"])
-        span = F.array(F.struct(begins.alias("start"), ends.alias("end")))
-        return F.struct((ends + 1).alias("at"), F.when(m["speaks"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(messages, start, add, lambda done: done["spans"])
+def _long_dialogue_parts(said: DataFrame, part_chars: int) -> DataFrame:
+    """The blocks of very long dialogues that belong to a later part than the first."""
+    keys = ["conversation", "alone", "numbered", "block"]
+    sizes = said.groupBy(*keys).agg(F.sum(F.length("text") + MARKUP).alias("chars"))
+    before = Window.partitionBy("conversation", "alone").orderBy("numbered", "block").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.floor(F.coalesce(F.sum("chars").over(before), F.lit(0)) / part_chars)
+    return sizes.select(*keys, part.alias("part")).filter("part > 0")
 
 
 def chat_perspectives(
@@ -45,17 +51,24 @@ def chat_perspectives(
     speaker: str = "role",
     text: str = "text",
     narrators: tuple[str, ...] = ("system",),
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Render every dialogue once for each participant.
 
-    A dialogue is rendered in blocks of up to 256 turn numbers, so that one
-    endless conversation still spreads over many tasks; most have one block,
-    number 0. ``train_spans`` are character ranges of ``text``. Narrators keep
-    their role and get no rendering of their own. A repeated row counts once;
-    equal turn numbers are ordered by speaker and text; turns without a number
-    come first in block 0. A missing speaker is ``unknown``, a missing text is
-    empty, and a row without a conversation is a dialogue by itself. Other
-    columns are ignored, and no rows give no rows.
+    ``train_spans`` are character ranges [start, end) of ``text``, end marker
+    included. Narrators keep their role and get no rendering of their own.
+    Markers inside a text are escaped, so no text can forge a turn.
+
+    A dialogue is one row per participant, ``part`` 0, unless it has more than
+    about ``part_chars`` characters: then it goes on in further parts, so that
+    an endless conversation spreads over many tasks. Participants get the parts
+    in which they speak.
+
+    A repeated row counts once; equal turn numbers are ordered by speaker and
+    text; turns without a number come first, in an order of their own. A missing
+    speaker is ``unknown``, a missing text is empty, and a row without a
+    conversation is a dialogue by itself. Other columns are ignored, and no
+    rows give no rows.
     """
     said = turns.select(
         F.col(conversation).alias("conversation"),
@@ -64,24 +77,47 @@ def chat_perspectives(
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     ).withColumns({
         "alone": F.when(F.col("conversation").isNull(), F.xxhash64("turn", "speaker", "text")).otherwise(0),
-        "block": F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(0)).cast("long"),
+        "numbered": F.col("turn").isNotNull(),
+        # Turns without a number are dealt by hash, as there may be very many.
+        "block": F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.pmod(F.xxhash64("speaker", "text"), F.lit(4096))).cast("long"),
     })
-    blocks = said.groupBy("conversation", "alone", "block").agg(
-        F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
+    later = broadcast_bounded(cut_lineage(_long_dialogue_parts(said, part_chars)))
+    order = ["numbered", "block", "turn", "speaker", "text"]
+    group = ["conversation", "alone", "part"]
+    placed = (
+        said.join(later, ["conversation", "alone", "numbered", "block"], "left")
+        .withColumn("part", F.coalesce("part", F.lit(0)).cast("long"))
+        # One shuffle serves the removal of repeated rows, the running length and the grouping.
+        .repartition(*group)
+        .dropDuplicates([*group, *order])
     )
-    participants = (
-        said.filter(~F.col("speaker").isin(*narrators))
-        .select(F.col("conversation").alias("of"), F.col("alone").alias("of_alone"), F.col("speaker").alias("participant"))
-        .distinct()
+    header = F.when(F.col("speaker").isin(*narrators), F.concat(F.lit(OPEN), "speaker", F.lit("\n"))).otherwise(
+        F.concat(F.lit(f"{OPEN}user name="), escaped_name(F.col("speaker")), F.lit("\n"))
     )
-    each = blocks.join(participants, F.col("conversation").eqNullSafe(F.col("of")) & (F.col("alone") == F.col("of_alone")))
-    return each.withColumn("messages", F.transform("turns", lambda t: _message(t, narrators))).select(
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    written = placed.withColumns({"header": header, "body": F.concat(escaped_text(F.col("text")), F.lit(f"{CLOSE}\n"))}).withColumn(
+        "at", F.coalesce(F.sum(F.length("header") + F.length("body")).over(before), F.lit(0)).cast("int")
+    )
+    dialogues = written.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("at", "speaker", "header", "body"))).alias("turns"))
+    speakers = F.filter(F.array_distinct(F.col("turns.speaker")), lambda s: ~s.isin(*narrators))
+    each = dialogues.select(*group, "turns", F.explode(speakers).alias("participant"))
+
+    def speaks(t: Column) -> Column:
+        return t["speaker"] == F.col("participant")
+
+    def span(t: Column, earlier: Column) -> Column:
+        # ``at`` counts the header of a named user; each own turn before has that of the assistant instead.
+        start = t["at"] + earlier * (len(ASSISTANT) - F.length(t["header"])) + len(ASSISTANT)
+        return F.struct(start.alias("start"), (start + F.length(t["body"]) - 1).alias("end"))
+
+    rendered = F.transform("turns", lambda t: F.concat(F.when(speaks(t), F.lit(ASSISTANT)).otherwise(t["header"]), t["body"]))
+    return each.select(
         F.col("conversation").alias(conversation),
         "participant",
-        "block",
+        "part",
         F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n"))), "").alias("text"),
-        _spans(F.col("messages")).alias("train_spans"),
+        F.array_join(rendered, "").alias("text"),
+        F.transform(F.filter("turns", speaks), span).alias("train_spans"),
     )
 
 

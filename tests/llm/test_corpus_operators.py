@@ -90,7 +90,7 @@ def test_each_speaker_becomes_the_assistant(spark):
     said = {(r["conv_id"], r["participant"]): [r["text"][s["start"]:s["end"]] for s in r["train_spans"]] for r in rows}
     assert said == {(1, "ana"): ["Hi<|im_end|>"], (1, "bo b"): ["Hello<|im_end|>"], (1, "unknown"): ["<|im_end|>"], (None, "ana"): ["Alone<|im_end|>"]}
     text = next(r["text"] for r in rows if r["participant"] == "ana" and r["conv_id"] == 1)
-    assert text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=bo_b\nHello")
+    assert text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=bo%20b\nHello")
 
 
 def test_token_files_round_trip(docs, odd_rows, tokenizer_path, tmp_path):
