@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolift.llm.byte_bpe import release
 from promolift.llm.words import Text, mix, pieces, shingles
 
 SEED_WORDS = 2
@@ -189,6 +190,7 @@ def _leaks(source: DataFrame, names: list, texts: pa.Array, id_type: str, item_t
     seeds = Seeds(texts)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         found, times = seeds.count(Text(piece.column("text"), _SEPARATORS) for piece in pieces(batches))
         yield pa.RecordBatch.from_pydict({"seed": pa.array(found.view(np.int64)), "times": pa.array(times)})
 
@@ -199,6 +201,7 @@ def _leaks(source: DataFrame, names: list, texts: pa.Array, id_type: str, item_t
         seeds.keep_rarest(found[order], counted.column("times").to_numpy()[order])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for piece in pieces(batches):
             found = list(seeds.matches(Text(piece.column("text"), _SEPARATORS)))
             rows = pa.array([r for r, _, _ in found], pa.int64())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 
 import numpy as np
 import pyarrow as pa
 
+from promolift.llm.words import forget_powers
+
 CACHED_WORDS = 750_000
 #: A space that does not simply open a word.
 _ODD_SPACE = r" (?:\s|\Z)"
@@ -92,7 +95,16 @@ def encoder(path: str, remembered: int = CACHED_WORDS) -> ByteBpe:
     return _loaded[path, remembered]
 
 
-def release() -> None:
-    """Free all encoders and unused Arrow memory. Python workers outlive a stage, so later stages that encode nothing call this."""
-    _loaded.clear()
+def release(keep: tuple[str, int] | None = None) -> None:
+    """Free all encoders but ``keep`` (path and remembered words), hash tables, and memory that no object uses.
+
+    Python workers outlive a stage, and neither Arrow nor the C library gives
+    freed memory back by itself, so stages call this before they start.
+    """
+    for key in [k for k in _loaded if k != keep]:
+        del _loaded[key]
+    forget_powers()
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolift.llm.byte_bpe import encoder
+from promolift.llm.byte_bpe import encoder, release
 from promolift.llm.positions import running_totals
 from promolift.llm.words import pieces
 from promolift.sinks.tables import cut_lineage
 
 #: Fewer than an encoder remembers by itself, as packing runs after stages that leave little memory.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
+#: Bytes of text that are encoded together.
+ENCODED_AT_ONCE = 1 << 19
 
 
 def pack_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -73,8 +75,9 @@ def packed_sequences(
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release(keep=(tokenizer_path, REMEMBERED_WORDS))
         bpe, end, step = encoder(tokenizer_path, REMEMBERED_WORDS), end_id.to_bytes(4, "little"), 4 * capacity
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=ENCODED_AT_ONCE):
             rows = []
             for doc, ids in zip(piece.column("id").to_pylist(), bpe.encode(piece.column("text").to_pylist()), strict=True):
                 ids += end

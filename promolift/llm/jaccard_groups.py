@@ -288,6 +288,7 @@ def jaccard_groups(
             })
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         seen = np.zeros(0, np.int64)
         for piece in pieces(batches):
             text = Text(piece.column("text"))
@@ -303,6 +304,7 @@ def jaccard_groups(
             yield pa.RecordBatch.from_pydict({"signature": pa.array(found), "set": pa.array(sets[of])})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for piece in pieces(batches):
             text = Text(piece.column("text"))
             row, features = feature_sets(text, shingle_words)

@@ -49,6 +49,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def forget_powers() -> None:
+    """Free the power tables; they are as long as the longest piece so far."""
+    global _powers
+    _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
