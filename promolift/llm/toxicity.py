@@ -23,6 +23,8 @@ SAMPLE_PER_CLASS = 4000
 WINDOW, STRIDE = 32, 16
 CHAR_BITS = 18
 FEATURES = 3
+#: Bytes of text and windows that are scored together.
+SCORED_AT_ONCE, WINDOWS_AT_ONCE = 1 << 19, 1024
 _CODES = np.arange(256, dtype=np.uint32)
 _CODES[65:91] += 32
 _CODES[[9, 10, 11, 12, 13]] = 32
@@ -144,15 +146,15 @@ def toxicity_scores(
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
-        for piece in pieces(batches, text_col):
+        for piece in pieces(batches, text_col, SCORED_AT_ONCE):
             text = Text(piece.column(text_col))
             best = np.zeros(text.rows)
             if model is not None and len(text.starts):
                 evidence, weights = model
                 features = evidence.features(text)
                 row, at, real = windows(text)
-                for low in range(0, len(row), 4096):
-                    part = slice(low, low + 4096)
+                for low in range(0, len(row), WINDOWS_AT_ONCE):
+                    part = slice(low, low + WINDOWS_AT_ONCE)
                     x = np.where(real[:, part, None], features[at[:, part]], np.float32(0))
                     np.maximum.at(best, row[part], predict(weights, x, real[:, part]))
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(best)], names=[*piece.schema.names, "toxicity"])
