@@ -74,6 +74,20 @@ def test_few_or_no_rows_give_a_constant(rows):
     assert np.all(BoostedTrees()(customers[np.arange(0)], np.zeros(0), np.zeros(0))(customers) == 0)
 
 
+@pytest.mark.parametrize("classify", [False, True])
+def test_customers_drawn_repeatedly_count_as_often(classify):
+    draw = np.random.default_rng(8)
+    # Enough rows for columns to be counted together.
+    rows = pd.DataFrame({"a": draw.normal(size=6000), "b": draw.normal(size=6000), "c": draw.choice(["x", "y", "z"], 6000)})
+    drawn = draw.integers(0, 6000, 6000)
+    encoding = Encoding.of(rows, ["a", "b"], ["c"])
+    target = (rows["a"] + rows["b"] * (rows["c"] == "y") > 0.5).to_numpy(float)[drawn]
+    learner, weight = BoostedTrees(n_trees=5, classify=classify), 1 + drawn % 3
+    again, copied = encoding(rows)[drawn], encoding(rows.iloc[drawn].reset_index(drop=True))
+    assert len(again.distinct()[0][0]) < 4000 and len(copied.distinct()[0][0]) == 6000
+    assert learner(again, target, weight)(again) == pytest.approx(learner(copied, target, weight)(copied))
+
+
 def test_linear_finds_a_linear_rule(rows):
     target = 3 * rows["a"].to_numpy() - rows["b"].to_numpy() + 7 * (rows["c"] == "y").to_numpy()
     customers = Encoding.of(rows, ["a", "b"], ["c"])(rows)
