@@ -8,8 +8,9 @@ from dataclasses import asdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from promolift.operators.learners import BoostedTrees, Encoding, Forest, linear
+from promolift.operators.learners import BoostedTrees, Encoding, Forest, linear, spread
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +89,14 @@ def test_customers_drawn_repeatedly_count_as_often(classify):
     assert learner(again, target, weight)(again) == pytest.approx(learner(copied, target, weight)(copied))
 
 
+def test_blocks_are_fitted_in_tasks_of_their_own(spark):
+    customers = spark.range(4000).selectExpr("id % 2 as campaign_id", "floor(id / 2) % 4 as block", "id")
+    dealt = spread(customers, "campaign_id", "block").groupBy("campaign_id", "block").applyInPandas(
+        lambda rows: rows.head(1)[["campaign_id", "block"]], "campaign_id long, block long"
+    )
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_linear_finds_a_linear_rule(rows):
     target = 3 * rows["a"].to_numpy() - rows["b"].to_numpy() + 7 * (rows["c"] == "y").to_numpy()
     customers = Encoding.of(rows, ["a", "b"], ["c"])(rows)
