@@ -22,44 +22,75 @@ from promolift.llm.words import pieces
 from promolift.sinks.tables import write_table
 
 SHARD_TOKENS = 1 << 20
-ROUNDS = 6
-#: A pair is frequent if it makes up this share of a shard's symbols.
-FREQUENT = 1 / 4096
+#: A rule takes three numbers and saves one wherever it is used.
+WORTH = 4
 FILE_COLUMNS = (
     "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule long, rules binary, rule_lengths binary, symbols binary"
 )
 
 
+def _numbered(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs in order, and which of them each one is."""
+    left, right = pairs >> 32, pairs & 0xFFFFFFFF
+    width, places = int(max(left.max(initial=0), right.max(initial=0))).bit_length(), len(pairs).bit_length()
+    if 2 * width + places > 63:
+        return np.unique(pairs, return_inverse=True)
+    # Numbers that hold their place are sorted several times faster than places by number.
+    packed = np.sort((((left << width) | right) << places) | np.arange(len(pairs)))
+    order = packed & ((1 << places) - 1)
+    packed >>= places
+    opens = np.diff(packed, prepend=-1) != 0
+    which = np.empty(len(pairs), np.int64)
+    which[order] = np.cumsum(opens) - 1
+    return pairs[order[opens]], which
+
+
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Number of the first rule, the pair of each rule, ids each rule expands to, and the symbols left."""
     symbols = ids.astype(np.uint32)
     first = int(symbols.max(initial=0)) + 1
-    rules, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
-        least = max(4, int(len(symbols) * FREQUENT))
-        # Bins count at least as much as the pairs in them, so few pairs need sorting.
-        bins = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(14)
-        at = np.flatnonzero((np.bincount(bins, minlength=1 << 18) >= least)[bins])
+    rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(first, np.int64)
+    # Where a pair may be frequent. Later these are pairs with a new symbol, and frequent ones left over.
+    at = np.arange(max(0, len(symbols) - 1))
+    while len(at):
+        # Bins count at least as much as the pairs in them, so fewer pairs need sorting.
+        bits = min(20, len(at).bit_length())
+        bins = (symbols[at] * np.uint32(0x9E3779B1) + symbols[at + 1] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
+        at = at[(np.bincount(bins, minlength=1 << bits) >= WORTH)[bins]]
         pairs = (symbols[at].astype(np.int64) << 32) | symbols[at + 1]
-        distinct, which, count = np.unique(pairs, return_inverse=True, return_counts=True)
-        frequent = count >= least
-        if not frequent.any():
+        # In a row of one symbol, every other pair counts.
+        opens = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(pairs, prepend=-1) != 0))
+        apart = (np.arange(len(at)) - np.repeat(opens, np.diff(opens, append=len(at)))) % 2 == 0
+        distinct, which = _numbered(pairs)
+        count = np.bincount(which[apart], minlength=len(distinct))
+        if count.max(initial=0) < WORTH:
             break
-        at, which = at[frequent[which]], which[frequent[which]]
-        # Of pairs that overlap in a row, take every other one.
-        opens = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        run = np.repeat(at[opens], np.diff(opens, append=len(at)))
-        take = (at - run) % 2 == 0
-        number = np.cumsum(frequent) - 1 + first + len(rules)
+        frequent = count[which] >= WORTH
+        at, which, apart = at[frequent], which[frequent], apart[frequent]
+        # Of pairs that overlap, the more frequent one is replaced; the other may be next time.
+        rank = np.empty(len(count), np.int64)
+        rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+        strength = np.where(apart, rank[which], -1)
+        close = np.diff(at) == 1
+        take = apart.copy()
+        take[1:] &= ~close | (strength[1:] > strength[:-1])
+        take[:-1] &= ~close | (strength[:-1] > strength[1:])
+        used = np.bincount(which[take], minlength=len(count)) >= WORTH
+        take &= used[which]
+        start = len(lengths)
+        number = np.cumsum(used) - 1 + start
         symbols[at[take]] = number[which[take]]
-        keep = np.ones(len(symbols), bool)
-        keep[at[take] + 1] = False
-        symbols = symbols[keep]
-        new = np.stack([distinct[frequent] >> 32, distinct[frequent] & 0xFFFFFFFF], axis=1)
-        sizes = np.concatenate([np.ones(first, np.int64), lengths])
-        rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, sizes[new].sum(axis=1)])
-    return first, rules, lengths, symbols
+        keep, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
+        keep[at[take] + 1], again[at] = False, True
+        symbols, again = symbols[keep], again[keep]
+        new = symbols >= start
+        again |= new
+        again[:-1] |= new[1:]
+        at = np.flatnonzero(again[:-1])
+        rules.append(np.stack([distinct[used] >> 32, distinct[used] & 0xFFFFFFFF], axis=1))
+        lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
+    return first, np.concatenate(rules), lengths[first:], symbols
 
 
 def expand(first: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:

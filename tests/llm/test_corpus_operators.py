@@ -109,6 +109,28 @@ def test_grammar_reads_any_range():
         assert grammar_tokens.expand(*shard, start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_grammar_replaces_all_that_repeats_often_enough():
+    draw = np.random.default_rng(3)
+    others, passage = draw.integers(0, 50_000, 100_000), draw.integers(0, 50_000, 500)
+    ids = np.concatenate([np.concatenate([part, passage]) for part in np.split(others, 20)]).astype(np.uint32)
+    shard = grammar_tokens.compress(ids)
+    assert len(shard[3]) < 100_000 + 20 * 10
+    assert np.array_equal(grammar_tokens.expand(*shard), ids)
+
+
+def test_grammar_leaves_no_pair_worth_a_rule():
+    for seed in range(20):
+        ids = np.random.default_rng(seed).integers(0, 2 + seed, 700).astype(np.uint32) * (1 if seed % 2 else 40_000_000)
+        shard = grammar_tokens.compress(ids)
+        assert np.array_equal(grammar_tokens.expand(*shard), ids)
+        symbols, seen, last = shard[3].tolist(), Counter(), {}
+        for i, pair in enumerate(zip(symbols, symbols[1:])):
+            if last.get(pair) != i - 1:
+                seen[pair] += 1
+                last[pair] = i
+        assert max(seen.values()) < 4
+
+
 def test_packing_keeps_every_token(docs, odd_rows, tokenizer_path):
     rows = histogram_packing.packed_sequences(docs, tokenizer_path, capacity=128).collect()
     assert sum(r["length"] for r in rows) == sum(n for n, _ in token_sums(tokenizer_path, [r[1] for r in odd_rows], 1))
