@@ -20,6 +20,10 @@ from promolift.llm.toxicity import held_out_fold, toxicity_scores
 from promolift.sinks.tables import cut_lineage, write_table
 from promolift.sources.tables import broadcast_bounded
 
+#: Less than packing uses by itself, as the stages before it leave little memory: words and bytes of text.
+REMEMBERED_WORDS = 100_000
+ENCODED_AT_ONCE = 1 << 19
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id is not among the dropped; texts are only shuffled if very many ids are."""
@@ -53,7 +57,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack what is left into sequences of up to 2048 tokens."""
-    return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packed_sequences(docs, path, remembered_words=REMEMBERED_WORDS, encoded_at_once=ENCODED_AT_ONCE)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

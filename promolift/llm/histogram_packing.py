@@ -17,16 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolift.llm.byte_bpe import encoder, release
+from promolift.llm.byte_bpe import CACHED_WORDS, encoder, release
 from promolift.llm.positions import running_totals
-from promolift.llm.words import pieces
+from promolift.llm.words import PIECE_BYTES, pieces
 from promolift.sinks.tables import cut_lineage
 
-#: Fewer than an encoder remembers by itself, as packing runs after stages that leave little memory.
-REMEMBERED_WORDS = 100_000
-#: Bytes of text that are encoded together.
-ENCODED_AT_ONCE = 1 << 19
-
 
 def pack_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Where the pieces of each length go: (length, first rank, count, first sequence, offset).
@@ -63,21 +58,30 @@ def pack_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 
 def packed_sequences(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    remembered_words: int = CACHED_WORDS,
+    encoded_at_once: int = PIECE_BYTES,
 ) -> DataFrame:
     """One row per piece of a document, with its sequence and place there.
 
     Every document is encoded whole and closed with ``end_id``; one that is
     longer than ``capacity`` is cut into full pieces and a rest. A null text is
     empty and gives its end token. Null ids and repeated rows are packed like
-    any other row, other columns are ignored, and no rows give no rows.
+    any other row, other columns are ignored, and no rows give no rows. Where
+    memory is short, let each worker remember fewer words and encode fewer bytes
+    of text at once, which takes longer.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release(keep=(tokenizer_path, REMEMBERED_WORDS))
-        bpe, end, step = encoder(tokenizer_path, REMEMBERED_WORDS), end_id.to_bytes(4, "little"), 4 * capacity
-        for piece in pieces(batches, size=ENCODED_AT_ONCE):
+        release(keep=(tokenizer_path, remembered_words))
+        bpe, end, step = encoder(tokenizer_path, remembered_words), end_id.to_bytes(4, "little"), 4 * capacity
+        for piece in pieces(batches, size=encoded_at_once):
             rows = []
             for doc, ids in zip(piece.column("id").to_pylist(), bpe.encode(piece.column("text").to_pylist()), strict=True):
                 ids += end
