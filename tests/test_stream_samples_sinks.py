@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from promolift.plans.order_samples import promo_plus_sample_orders, sample_orders
 from promolift.sinks import tables
+from promolift.sinks import export
 from promolift.sinks.export import export_scored, same_rows
 from promolift.sources.revenue import revenue_by_day, revenue_by_day_and_city
 from promolift.sources.tables import attach_city, clean_orders, schema_of
@@ -149,3 +150,10 @@ def test_written_results_free_their_shuffle_files(spark):
     cut = tables.cut_lineage(counts)
     assert cut.count() == counts.count() == tables.write_table(counts, "freed").count() == 10
     assert spark.conf.get(tables.FREE_SHUFFLES) == before
+
+
+def test_large_tables_give_many_text_files(spark, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 100)
+    table = spark.range(1000).coalesce(1).selectExpr("id", "concat('line\nbreak ', id) as text")
+    back = export.write_csv(table, os.path.join(tempfile.mkdtemp(prefix="export-"), "csv"))
+    assert len(back.inputFiles()) == 10 and same_rows(table, back)
