@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.llm.words import Text, pieces
-from promolift.sinks.tables import cut_lineage
+from promolift.sinks.tables import cut_lineage, partitioned
 
 CLASSES = 48
 #: Words that the first classes are made from.
@@ -215,7 +215,7 @@ def _neighbours(group: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 def _with_rare(tokens: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
     """Add class and count of each text's rare words, as far as they are known.
 
-    Both tables lie in ``parts`` partitions by key, so the tokens stay where they are.
+    The tokens lie in ``parts`` partitions by key and stay there; only what was found travels.
     """
     packed = F.shiftleft(F.col("at").cast("bigint"), PLACE_SHIFT) + F.shiftleft(F.col("class").cast("bigint"), CLASS_SHIFT) + F.col("n")
     found = cut_lineage(
@@ -334,7 +334,7 @@ def class_model_scores(docs: DataFrame, training: Column, id_col: str = "doc_id"
     id_type = source.schema["id"].dataType.simpleString()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = source.mapInArrow(number, f"key long, id {id_type}, training boolean, symbols array<int>, rare array<long>")
-    tokens = cut_lineage(numbered.repartition(parts, "key"))
+    tokens = partitioned(numbered, parts, "key")
     start = exchange_classes(neighbour_counts(learned, words[:START_WORDS]))[:-2]
     known = Known(np.concatenate([start, np.full(len(words) - len(start), CLASSES)]), n)
     classed = tokens.withColumn("found", F.lit(None).cast(FOUND))

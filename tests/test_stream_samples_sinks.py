@@ -152,6 +152,15 @@ def test_written_results_free_their_shuffle_files(spark):
     assert spark.conf.get(tables.FREE_SHUFFLES) == before
 
 
+def test_partitioned_rows_stay_for_joins(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    large = tables.partitioned(spark.range(1000).selectExpr("id", "id % 7 as n"), 8, "id")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    joined = large.join(tables.cut_lineage(spark.range(500)).hint("shuffle_hash"), "id", "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert joined.count() == 1000
+
+
 def test_large_tables_give_many_text_files(spark, monkeypatch):
     monkeypatch.setattr(export, "ROWS_PER_FILE", 100)
     table = spark.range(1000).coalesce(1).selectExpr("id", "concat('line\nbreak ', id) as text")
