@@ -274,6 +274,14 @@ def test_rare_words_get_classes_of_their_own(spark, monkeypatch):
     assert score[1000][1] > score[1001][1] + 30
 
 
+def test_fitting_gives_memory_back(spark, monkeypatch):
+    freed = []
+    monkeypatch.setattr(toxicity, "release", lambda: freed.append(True))
+    docs = spark.createDataFrame([(i, prose(i, 20), i % 2) for i in range(40)], "doc_id long, text string, toxic int")
+    toxicity.toxicity_scores(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.lit(True))
+    assert freed == [True]
+
+
 def test_toxic_words_are_learned(spark):
     # Made-up insults: one whole word, and one stem with changing ends.
     rows = []
