@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from promolift.operators.learners import BoostedTrees, Encoding, Forest, linear, spread
+from promolift.operators.learners import Bins, BoostedTrees, Encoding, Forest, linear, spread
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +68,21 @@ def test_saved_model_predicts_alike_and_takes_unknown_levels(rows):
     assert np.array_equal(new, missing)
 
 
+@pytest.mark.parametrize("most", [1, 2, 32, 33, 90])
+def test_every_row_gets_the_value_of_its_leaf(rows, most):
+    customers = Encoding.of(rows, ["a", "b"], ["c"])(rows)
+    model = BoostedTrees(n_trees=4, max_leaves=most, min_rows_per_leaf=2)(customers, np.random.default_rng(2).normal(size=len(rows)), np.ones(len(rows)))
+    assert max(map(len, model.values)) == most
+    bins, expected = Bins(customers.encoding), np.full(len(rows), model.base)
+    for splits, steps in zip(model.splits, model.values):
+        leaf = np.zeros(len(rows), int)
+        for new, (old, at) in enumerate(splits, 1):
+            column = customers.bins[:, bins.column[at]]
+            leaf[(leaf == old) & (column > at if bins.ordered[at] else column != at)] = new
+        expected += np.array(steps)[leaf]
+    assert np.array_equal(model(customers), expected)
+
+
 def test_few_or_no_rows_give_a_constant(rows):
     customers = Encoding.of(rows, ["a"], [])(rows)
     few = customers[np.arange(10)]
