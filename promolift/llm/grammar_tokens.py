@@ -43,7 +43,7 @@ def _numbered(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     opens = np.diff(packed, prepend=-1) != 0
     which = np.empty(len(pairs), np.int64)
     which[order] = np.cumsum(opens) - 1
-    return pairs[order[opens]], which
+    return pairs.take(order.take(np.flatnonzero(opens))), which
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,34 +56,39 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     while len(at):
         # Bins count at least as much as the pairs in them, so fewer pairs need sorting.
         bits = min(20, len(at).bit_length())
-        bins = (symbols[at] * np.uint32(0x9E3779B1) + symbols[at + 1] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
-        at = at[(np.bincount(bins, minlength=1 << bits) >= WORTH)[bins]]
-        pairs = (symbols[at].astype(np.int64) << 32) | symbols[at + 1]
+        bins = (symbols.take(at) * np.uint32(0x9E3779B1) + symbols.take(at + 1) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
+        bins = bins.astype(np.intp)
+        at = at.take(np.flatnonzero((np.bincount(bins, minlength=1 << bits) >= WORTH).take(bins)))
+        pairs = (symbols.take(at).astype(np.int64) << 32) | symbols.take(at + 1)
         # In a row of one symbol, every other pair counts.
         opens = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(pairs, prepend=-1) != 0))
-        apart = (np.arange(len(at)) - np.repeat(opens, np.diff(opens, append=len(at)))) % 2 == 0
+        apart = (np.arange(len(at)) - np.repeat(opens, np.diff(opens, append=len(at)))) & 1 == 0
         distinct, which = _numbered(pairs)
-        count = np.bincount(which[apart], minlength=len(distinct))
+        count = np.bincount(which.take(np.flatnonzero(apart)), minlength=len(distinct))
         if count.max(initial=0) < WORTH:
             break
-        frequent = count[which] >= WORTH
-        at, which, apart = at[frequent], which[frequent], apart[frequent]
+        frequent = np.flatnonzero((count >= WORTH).take(which))
+        at, which, apart = at.take(frequent), which.take(frequent), apart.take(frequent)
         # Of pairs that overlap, the more frequent one is replaced; the other may be next time.
         rank = np.empty(len(count), np.int64)
         rank[np.argsort(count, kind="stable")] = np.arange(len(count))
-        strength = np.where(apart, rank[which], -1)
+        strength = np.where(apart, rank.take(which), -1)
         close = np.diff(at) == 1
         take = apart.copy()
         take[1:] &= ~close | (strength[1:] > strength[:-1])
         take[:-1] &= ~close | (strength[:-1] > strength[1:])
-        used = np.bincount(which[take], minlength=len(count)) >= WORTH
-        take &= used[which]
+        taken = np.flatnonzero(take)
+        pair = which.take(taken)
+        used = np.bincount(pair, minlength=len(count)) >= WORTH
+        worth = np.flatnonzero(used.take(pair))
+        pair, place = pair.take(worth), at.take(taken.take(worth))
         start = len(lengths)
         number = np.cumsum(used) - 1 + start
-        symbols[at[take]] = number[which[take]]
+        symbols[place] = number.take(pair)
         keep, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
-        keep[at[take] + 1], again[at] = False, True
-        symbols, again = symbols[keep], again[keep]
+        keep[place + 1], again[at] = False, True
+        kept = np.flatnonzero(keep)
+        symbols, again = symbols.take(kept), again.take(kept)
         new = symbols >= start
         again |= new
         again[:-1] |= new[1:]
@@ -99,18 +104,22 @@ def expand(first: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarr
     ruled = symbols >= first
     sizes[ruled] = lengths[symbols[ruled] - first]
     ends = np.cumsum(sizes)
+    lefts, rights = np.ascontiguousarray(rules.T)
+    left_sizes = np.concatenate([[1], lengths]).take(np.maximum(lefts - first + 1, 0))
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     low, high = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop) + 1
     before = int(ends[low - 1]) if low else 0
-    part = symbols[low:high]
-    while (ruled := part >= first).any():
-        at = np.cumsum(1 + ruled) - 1 - ruled
-        out = np.empty(len(part) + int(ruled.sum()), np.int64)
-        out[at] = part
-        pairs = rules[part[ruled] - first]
-        out[at[ruled]], out[at[ruled] + 1] = pairs[:, 0], pairs[:, 1]
-        part = out
-    return part[start - before : stop - before].astype(np.uint32)
+    part, at = symbols[low:high], ends[low:high] - sizes[low:high] - before
+    out = np.empty(int(ends[low:high].max(initial=before)) - before, np.uint32)
+    # Each id is written once, where it belongs; only the symbols that still stand for several go on.
+    while len(part):
+        ruled = part >= first
+        plain, ruled = np.flatnonzero(~ruled), np.flatnonzero(ruled)
+        out[at.take(plain)] = part.take(plain)
+        rule, at = part.take(ruled) - first, at.take(ruled)
+        left, right = lefts.take(rule), rights.take(rule)
+        part, at = np.concatenate([left, right]), np.concatenate([at, at + left_sizes.take(rule)])
+    return out[start - before : stop - before]
 
 
 def write_token_files(
