@@ -75,6 +75,13 @@ def test_id_normalisation(spark):
     assert stripped[:3] == ["123", "123", "nan"]
 
 
+def test_keys_of_digits_stay_as_they_are(spark):
+    """Keys with anything else, even a line break at the end, are cleaned."""
+    keys = {"0": "0", "007": "007", "9" * 30: "9" * 30, "12\n": "12", "\t12.0\r\n": "12", "1 2": "1 2", "12.0.0": "12.0", " .0": None}
+    df = spark.createDataFrame([(k,) for k in keys], "x STRING")
+    assert {r.x: r.key for r in df.select("x", norm_id("x").alias("key")).collect()} == keys
+
+
 def test_winsorising_exact_quantiles(spark):
     df = spark.createDataFrame([(1, float(v) if v is not None else None) for v in [1, 2, 3, 4, 100, None]], "campaign_id BIGINT, revenue_pre DOUBLE")
     got = [r["revenue_pre"] for r in clip_outliers(df, ["revenue_pre"]).orderBy(F.asc_nulls_last("revenue_pre")).collect()]
